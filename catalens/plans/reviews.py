@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalens.operators import quality, sketches
 from catalens.operators import reviews as ops
 from catalens.plans.sqlparts import UNIQUE_REVIEWS, listed_date
 from catalens.sources import tables
@@ -249,3 +250,31 @@ SELECT review_id, asin, d AS review_date,
 FROM (SELECT *, {listed_date('review_date')} AS d FROM {UNIQUE_REVIEWS} r) WHERE d IS NOT NULL
 WINDOW w AS (PARTITION BY asin ORDER BY d, review_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def frequent_reviewers_approx(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.frequent_reviewers_approx(tables.reviews(spark, root))
+
+
+def review_validation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.review_validation(tables.reviews(spark, root), tables.products(spark, root))
+
+
+REVIEW_VALIDATION_SQL = f"""
+WITH flagged AS (
+  SELECT r.review_id, r.asin, [
+    CASE WHEN {listed_date('r.review_date')} IS NULL THEN 'bad_date' END,
+    CASE WHEN r.rating IS NULL OR r.rating NOT BETWEEN 1 AND 5 THEN 'rating_range' END,
+    CASE WHEN r.helpful > r.votes THEN 'helpful_over_votes' END,
+    CASE WHEN r.votes < 0 OR r.helpful < 0 THEN 'negative_count' END,
+    CASE WHEN r.customer_id IS NULL OR trim(r.customer_id) = '' THEN 'no_customer' END,
+    CASE WHEN p.asin IS NULL THEN 'unknown_product' END,
+    CASE WHEN c.n > 1 THEN 'delivered_twice' END
+  ] AS problems
+  FROM reviews r
+  LEFT JOIN (SELECT DISTINCT asin FROM products) p ON r.asin = p.asin
+  LEFT JOIN (SELECT review_id, count(*) AS n FROM reviews GROUP BY review_id) c ON r.review_id = c.review_id
+)
+SELECT review_id, asin, problem FROM (SELECT review_id, asin, unnest(problems) AS problem FROM flagged)
+WHERE problem IS NOT NULL
+"""
