@@ -78,18 +78,19 @@ def top_helpful(reviews: DataFrame, band: str, asin: str | None = None, k: int =
     return top_reviews(reviews, by_helpful(), k=k, asin=asin, band=band)
 
 
-def review_highlights(reviews: DataFrame, asin: str, k: int = 5) -> DataFrame:
+def review_highlights(reviews: DataFrame, asin: str | None = None, k: int = 5) -> DataFrame:
     """A product's ``k`` most helpful five-star and ``k`` most helpful lower-rated reviews.
 
-    One pass: the band is a partition key of the ranking window.
+    One pass: the band is a key of the ranking window next to the product, so
+    ``asin=None`` answers every product at once.
     """
-    candidates = (
-        reviews.where(F.col("asin") == F.lit(str(asin)))
-        .withColumn("band", F.when(F.col("rating") == 5, "high").otherwise("low"))
-        .select("band", *REVIEW_COLUMNS)
+    candidates = reviews if asin is None else reviews.where(F.col("asin") == F.lit(str(asin)))
+    banded = candidates.withColumn("band", F.when(F.col("rating") == 5, "high").otherwise("low")).select(
+        "band", *REVIEW_COLUMNS
     )
-    ranked = top_k_per_key(candidates, ["band"], by_helpful(), k, unique_by="review_id")
-    return ranked.select("band", "position", "review_id", "review_date", "customer_id", "rating", "helpful")
+    ranked = top_k_per_key(banded, ["asin", "band"], by_helpful(), k, unique_by="review_id")
+    columns = ["band", "position", "review_id", "review_date", "customer_id", "rating", "helpful"]
+    return ranked.select(*columns) if asin is not None else ranked.select("asin", *columns)
 
 
 def dated_reviews(reviews: DataFrame, columns: list[str]) -> DataFrame:

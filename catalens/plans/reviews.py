@@ -95,6 +95,17 @@ SELECT band, position, review_id, review_date, customer_id, rating, helpful FROM
 ) WHERE position <= 5
 """
 
+def review_highlights_all(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return ops.review_highlights(tables.reviews(spark, root), None, k)
+
+
+REVIEW_HIGHLIGHTS_ALL_SQL = f"""
+SELECT asin, band, position, review_id, review_date, customer_id, rating, helpful FROM (
+  SELECT *, row_number() OVER (PARTITION BY asin, band ORDER BY helpful DESC, review_id) AS position
+  FROM (SELECT *, CASE WHEN rating = 5 THEN 'high' ELSE 'low' END AS band FROM {UNIQUE_REVIEWS} r)
+) WHERE position <= 5
+"""
+
 _DATED = f"(SELECT asin, rating, {listed_date('review_date')} AS d FROM {UNIQUE_REVIEWS} r)"
 
 
