@@ -10,23 +10,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A listed review date: four-digit year, then month and day with one or two digits.
-LISTED_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+LISTED_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
 
 
 def listed_date(text: Column | str) -> Column:
-    """Read a listed date such as ``2003-6-27`` as a DATE.
+    """Read a listed date such as ``2003-6-27`` (or ``2003-06-27``) as a DATE.
 
     Text that is not a calendar date (``2004-14-3``, ``2003-2-30``,
-    ``2001-5-0``) gives null instead of failing the query.
+    ``2001-5-0``) or has another shape gives null instead of failing the
+    query. The pattern check keeps the parser from accepting other layouts;
+    ``M`` and ``d`` read one or two digits.
     """
     c = F.col(text) if isinstance(text, str) else text
-    padded = F.concat_ws(
-        "-",
-        F.regexp_extract(c, LISTED_DATE_PATTERN, 1),
-        F.lpad(F.regexp_extract(c, LISTED_DATE_PATTERN, 2), 2, "0"),
-        F.lpad(F.regexp_extract(c, LISTED_DATE_PATTERN, 3), 2, "0"),
-    )
-    return F.when(c.rlike(LISTED_DATE_PATTERN), F.try_to_date(padded, "yyyy-MM-dd"))
+    return F.when(c.rlike(LISTED_DATE_PATTERN), F.try_to_date(c, "yyyy-M-d"))
 
 
 def is_ranked(salesrank: Column | str) -> Column:

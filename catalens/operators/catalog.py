@@ -141,7 +141,7 @@ def review_sample_by_group(
     draw = F.pmod(F.xxhash64(F.col("review_id"), F.lit(seed)), F.lit(scale))
     kept = reviews.where(draw < threshold).select("review_id", "asin", "rating", "helpful")
     return (
-        kept.dropDuplicates(["review_id"])
+        kept.distinct()
         .join(_groups(products), "asin")
         .select("product_group", "review_id", "asin", "rating", "helpful")
     )

@@ -13,13 +13,14 @@ REVIEW_COLUMNS = ["review_id", "asin", "review_date", "customer_id", "rating", "
 def unique_reviews(reviews: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per review_id.
 
-    A re-delivered review is an exact copy under the same review_id. Only the
-    columns a caller needs are carried into the shuffle on review_id; map-side
-    partial aggregation already collapses copies within a partition, so even a
-    review_id delivered very many times costs little.
+    A re-delivered review is an exact copy under the same review_id, so the
+    distinct rows of (review_id, needed columns) are the reviews. This runs as
+    a hash aggregate keyed on those columns, with map-side partial
+    aggregation collapsing copies inside each partition before the shuffle;
+    only the columns a caller needs are carried.
     """
     cols = list(dict.fromkeys(["review_id", *(columns or REVIEW_COLUMNS)]))
-    return reviews.select(*cols).dropDuplicates(["review_id"])
+    return reviews.select(*cols).distinct()
 
 
 def top_k_per_key(
@@ -39,13 +40,14 @@ def top_k_per_key(
 
     With ``unique_by`` the rows may contain exact copies sharing that column
     (re-delivered rows). Copies tie on the whole order, so ``dense_rank`` keeps
-    every copy of the first ``k`` distinct values; the copies are then removed
-    from that small result and the survivors numbered. This avoids
+    every copy of the first ``k`` distinct values; the copies (equal in every
+    column) are then removed from that small result and the survivors
+    numbered. This avoids
     de-duplicating the whole input before ranking.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     if unique_by is None:
         return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)
     candidates = df.withColumn("_dense", F.dense_rank().over(w)).where(F.col("_dense") <= k).drop("_dense")
-    distinct = candidates.dropDuplicates([*keys, unique_by])
+    distinct = candidates.distinct()
     return distinct.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)

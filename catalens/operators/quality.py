@@ -31,7 +31,7 @@ def flag_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
             "review_id", F.lit(True).alias("repeated")
         )
     )
-    known = products.select("asin", F.lit(True).alias("known")).dropDuplicates(["asin"])
+    known = products.select("asin").distinct().withColumn("known", F.lit(True))
     joined = reviews.join(repeated, "review_id", "left").join(known, "asin", "left")
     checks = [
         ("bad_date", listed_date("review_date").isNull()),

@@ -20,8 +20,8 @@ from catalens.functions import is_ranked
 
 
 def unique_edges(edges: DataFrame) -> DataFrame:
-    """One row per (asin, similar_seq)."""
-    return edges.select("asin", "similar_seq", "similar_asin").dropDuplicates(["asin", "similar_seq"])
+    """One row per (asin, similar_seq); repeated rows of an edge are exact copies."""
+    return edges.select("asin", "similar_seq", "similar_asin").distinct()
 
 
 def _ranks(products: DataFrame, alias: str) -> DataFrame:
