@@ -1,10 +1,12 @@
 """Iterative graph jobs over the similar-product graph.
 
 Each algorithm is a loop of DataFrame joins and aggregations; the driver only
-decides when to stop, from a count or a scalar aggregate. Every round's state
-is cut from its lineage with a reliable ``checkpoint()`` in the session's
-checkpoint folder (``spark.checkpoint.dir``), so a lost executor recomputes at
-most one round and plans stay small however many rounds run.
+decides when to stop, from an emptiness check or a scalar aggregate. A
+round's new rows are written once as a ``round=N`` partition of a table in the
+session's checkpoint folder (``spark.checkpoint.dir``) and read back, which
+cuts the lineage: a lost executor recomputes at most one round and plans stay
+small however many rounds run. Tables whose every round is a full state
+(labels, ranks) drop the rounds they superseded.
 
 Nodes are every asin of products and of either end of an edge, compared as
 exact text. Joins on a node key meet one very popular neighbour (thousands of
@@ -13,17 +15,37 @@ edges point at it); adaptive execution splits that skewed partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalens.functions import is_ranked
-from catalens.session import checkpoint_root
+from catalens.session import work_dir
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a round's state in the checkpoint folder and drop its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+class Rounds:
+    """A table written one round at a time under a fresh folder of the checkpoint root."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.base = work_dir(spark, name)
+
+    def path(self, round_no: int) -> str:
+        return f"{self.base}/round={round_no}"
+
+    def write(self, df: DataFrame, round_no: int) -> DataFrame:
+        """Write one round's rows and return them read back from storage."""
+        df.write.mode("overwrite").parquet(self.path(round_no))
+        return self.spark.read.schema(df.schema).parquet(self.path(round_no))
+
+    def all(self) -> DataFrame:
+        """Every round's rows, with the round number as column ``round``."""
+        return self.spark.read.parquet(self.base)
+
+    def drop(self, round_no: int) -> None:
+        """Remove a superseded round this job wrote."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(round_no))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def graph_nodes(products: DataFrame, edges: DataFrame) -> DataFrame:
@@ -53,28 +75,37 @@ def similar_components(products: DataFrame, edges: DataFrame, max_rounds: int =
     rounds touch little data. It stops when no label changes; the label is
     then the smallest asin of the component.
     """
+    spark = edges.sparkSession
     links = directed_links(edges)
-    undirected = _cut(
-        links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    )
-    labels = _cut(graph_nodes(products, edges).select("node", F.col("node").alias("label")))
+    undirected = links.select("src", "dst").unionByName(
+        links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    ).distinct()
+    undirected = Rounds(spark, "components-links").write(undirected, 0)
+    state = Rounds(spark, "components-labels")
+    changes = Rounds(spark, "components-changes")
+    labels = state.write(graph_nodes(products, edges).select("node", F.col("node").alias("label")), 0)
     frontier = labels
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         offers = (
             undirected.join(frontier, undirected["src"] == frontier["node"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("offer"))
         )
-        improved = _cut(
-            offers.join(labels, "node").where(F.col("offer") < F.col("label")).select("node", F.col("offer").alias("label"))
+        improved = changes.write(
+            offers.join(labels, "node").where(F.col("offer") < F.col("label")).select(
+                "node", F.col("offer").alias("label")
+            ),
+            round_no,
         )
         if improved.isEmpty():
             break
-        labels = _cut(
+        labels = state.write(
             labels.join(improved.withColumnRenamed("label", "new_label"), "node", "left").select(
                 "node", F.coalesce("new_label", "label").alias("label")
-            )
+            ),
+            round_no,
         )
+        state.drop(round_no - 1)
         frontier = improved
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
@@ -103,25 +134,32 @@ def similar_pagerank(
     nodes = graph_nodes(products, edges)
     out = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out"))
     state = nodes.join(out, "node", "left").select("node", F.coalesce("out", F.lit(0)).alias("out"))
+    spark = edges.sparkSession
     n = state.count()
-    weighted = _cut(links.join(out, links["src"] == out["node"]).select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
-    ranks = _cut(state.withColumn("pr", F.lit(1.0 / n)))
+    weighted = Rounds(spark, "pagerank-links").write(
+        links.join(out, links["src"] == out["node"]).select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")),
+        0,
+    )
+    history = Rounds(spark, "pagerank-ranks")
+    ranks = history.write(state.withColumn("pr", F.lit(1.0 / n)), 0)
     dangling = ranks.where(F.col("out") == 0).agg(F.sum("pr")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         incoming = (
             weighted.join(ranks.select(F.col("node").alias("src"), "pr"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("pr") * F.col("w")).alias("inflow"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = _cut(
+        new = history.write(
             ranks.join(incoming, "node", "left").select(
                 "node",
                 "out",
                 F.col("pr").alias("old"),
                 (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("pr"),
-            )
+            ),
+            round_no,
         )
+        history.drop(round_no - 1)
         stats = new.agg(
             F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr")).alias("change"),
             F.sum(F.when(F.col("out") == 0, F.col("pr"))).alias("dangling"),
@@ -136,26 +174,26 @@ def similar_pagerank(
 def similar_hop_distance(edges: DataFrame, source: str, max_rounds: int = 100000) -> DataFrame:
     """Fewest directed hops from ``source`` to every node it reaches (itself at 0).
 
-    Breadth-first search: each round expands the newest frontier by one hop
-    and keeps the nodes not reached before.
+    Breadth-first search: round ``h`` expands the nodes first reached in
+    round ``h - 1`` by one hop and keeps those not reached before; each round
+    is one partition of the result table.
     """
-    links = _cut(directed_links(edges))
     spark = edges.sparkSession
-    reached = _cut(spark.createDataFrame([(source, 0)], "asin string, hops int"))
-    frontier = reached
+    links = Rounds(spark, "hops-links").write(directed_links(edges), 0)
+    reached = Rounds(spark, "hops-reached")
+    frontier = reached.write(spark.createDataFrame([(source,)], "asin string"), 0)
     for hop in range(1, max_rounds + 1):
+        known = reached.all().select("asin")
         step = (
             links.join(frontier.select(F.col("asin").alias("src")), "src")
             .select(F.col("dst").alias("asin"))
             .distinct()
-            .join(reached, "asin", "left_anti")
-            .withColumn("hops", F.lit(hop))
+            .join(known, "asin", "left_anti")
         )
-        frontier = _cut(step)
+        frontier = reached.write(step, hop)
         if frontier.isEmpty():
             break
-        reached = _cut(reached.unionByName(frontier))
-    return reached
+    return reached.all().select("asin", F.col("round").cast("int").alias("hops"))
 
 
 def better_selling_closure(edges: DataFrame, products: DataFrame, max_rounds: int = 100000) -> DataFrame:
@@ -163,30 +201,37 @@ def better_selling_closure(edges: DataFrame, products: DataFrame, max_rounds: in
 
     A step follows a link from a ranked product to a ranked product with a
     smaller sales rank, so chains cannot loop. Semi-naive evaluation: each
-    round extends only the pairs found in the previous round by one step and
-    keeps those not known yet. The result counts the distinct reached
+    round extends only the pairs first found in the previous round by one step
+    and keeps those not known yet. The result counts the distinct reached
     products and names the best of them (smallest rank, ties by asin).
     """
+    spark = edges.sparkSession
     ranked = products.where(is_ranked("salesrank")).select("asin", "salesrank")
     links = directed_links(edges)
     src = ranked.select(F.col("asin").alias("src"), F.col("salesrank").alias("src_rank"))
     dst = ranked.select(F.col("asin").alias("dst"), F.col("salesrank").alias("dst_rank"))
-    steps = _cut(
-        links.join(src, "src").join(dst, "dst").where(F.col("dst_rank") < F.col("src_rank")).select("src", "dst", "dst_rank")
+    steps = Rounds(spark, "closure-steps").write(
+        links.join(src, "src").join(dst, "dst").where(F.col("dst_rank") < F.col("src_rank")).select(
+            "src", "dst", "dst_rank"
+        ),
+        0,
+    )
+    found = Rounds(spark, "closure-pairs")
+    delta = found.write(
+        steps.select(F.col("src").alias("asin"), F.col("dst").alias("reached"), F.col("dst_rank").alias("rank")), 1
     )
-    pairs = _cut(steps.select(F.col("src").alias("asin"), F.col("dst").alias("reached"), F.col("dst_rank").alias("rank")))
-    delta = pairs
-    for _ in range(max_rounds):
+    for round_no in range(2, max_rounds + 2):
+        known = found.all().select("asin", "reached")
         extended = (
             delta.join(steps, delta["reached"] == steps["src"])
             .select("asin", F.col("dst").alias("reached"), F.col("dst_rank").alias("rank"))
             .distinct()
-            .join(pairs.select("asin", "reached"), ["asin", "reached"], "left_anti")
+            .join(known, ["asin", "reached"], "left_anti")
         )
-        delta = _cut(extended)
+        delta = found.write(extended, round_no)
         if delta.isEmpty():
             break
-        pairs = _cut(pairs.unionByName(delta))
+    pairs = found.all()
     return pairs.groupBy("asin").agg(
         F.count(F.lit(1)).alias("reachable"),
         F.min(F.struct("rank", "reached")).alias("best"),
