@@ -174,26 +174,42 @@ def similar_pagerank(
 def similar_hop_distance(edges: DataFrame, source: str, max_rounds: int = 100000) -> DataFrame:
     """Fewest directed hops from ``source`` to every node it reaches (itself at 0).
 
-    Breadth-first search: round ``h`` expands the nodes first reached in
-    round ``h - 1`` by one hop and keeps those not reached before; each round
-    is one partition of the result table.
+    Breadth-first search that advances two levels per round: from the nodes
+    at distance h, one hop gives the new nodes at h + 1, and the two-hop links
+    (a record lists at most a handful of neighbours, so there are at most a
+    few dozen per node) give the new nodes at h + 2. Every node at distance
+    h + 2 is two hops from one at h, so nothing is missed, and halving the
+    rounds halves the jobs the search needs.
     """
     spark = edges.sparkSession
-    links = Rounds(spark, "hops-links").write(directed_links(edges), 0)
+    store = Rounds(spark, "hops-links")
+    links = store.write(directed_links(edges), 0)
+    first = links.select("src", F.col("dst").alias("mid"))
+    second = links.select(F.col("src").alias("mid"), "dst")
+    two_hops = store.write(first.join(second, "mid").select("src", "dst").distinct(), 1)
     reached = Rounds(spark, "hops-reached")
-    frontier = reached.write(spark.createDataFrame([(source,)], "asin string"), 0)
-    for hop in range(1, max_rounds + 1):
+    frontier = reached.write(spark.createDataFrame([(source, 0)], "asin string, hops int"), 0)
+    for round_no in range(1, max_rounds + 1):
+        level = 2 * (round_no - 1)
         known = reached.all().select("asin")
-        step = (
-            links.join(frontier.select(F.col("asin").alias("src")), "src")
+        sources = frontier.select(F.col("asin").alias("src"))
+        near = (
+            links.join(sources, "src").select(F.col("dst").alias("asin")).distinct().join(known, "asin", "left_anti")
+        )
+        far = (
+            two_hops.join(sources, "src")
             .select(F.col("dst").alias("asin"))
             .distinct()
             .join(known, "asin", "left_anti")
+            .join(near, "asin", "left_anti")
+        )
+        found = reached.write(
+            near.withColumn("hops", F.lit(level + 1)).unionByName(far.withColumn("hops", F.lit(level + 2))), round_no
         )
-        frontier = reached.write(step, hop)
+        frontier = found.where(F.col("hops") == level + 2).select("asin", "hops")
         if frontier.isEmpty():
             break
-    return reached.all().select("asin", F.col("round").cast("int").alias("hops"))
+    return reached.all().select("asin", F.col("hops").cast("int").alias("hops"))
 
 
 def better_selling_closure(edges: DataFrame, products: DataFrame, max_rounds: int = 100000) -> DataFrame:
