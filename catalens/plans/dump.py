@@ -253,3 +253,41 @@ SELECT p.asin, p.salesrank AS old_salesrank, l.new_salesrank, p.avg_rating AS ol
 FROM products p JOIN latest l ON p.asin = l.asin
 WHERE p.salesrank IS DISTINCT FROM l.new_salesrank OR p.avg_rating IS DISTINCT FROM l.new_avg_rating
 """
+
+DUMP_RECORDS_SQL = _LINES + _PRODUCTS + rf"""
+, lists AS (
+  SELECT file_name, rec,
+    arg_min_null(list_filter(regexp_split_to_array(trim(regexp_extract(t, '^similar:(.*)$', 1)), '\s+'), lambda x: x <> ''),
+                 line_no) FILTER (WHERE kind = 'similar') AS sim,
+    list(t ORDER BY line_no) FILTER (WHERE kind = 'path') AS paths,
+    list(struct_pack(
+      review_date := CASE WHEN regexp_full_match(regexp_extract(t, {_REVIEW_RE}, 1), '\d{{4}}-\d{{1,2}}-\d{{1,2}}')
+                          THEN CAST(try_strptime(regexp_extract(t, {_REVIEW_RE}, 1), '%Y-%m-%d') AS DATE) END,
+      customer_id := regexp_extract(t, {_REVIEW_RE}, 2),
+      rating := TRY_CAST(regexp_extract(t, {_REVIEW_RE}, 3) AS INT),
+      votes := TRY_CAST(regexp_extract(t, {_REVIEW_RE}, 4) AS INT),
+      helpful := TRY_CAST(regexp_extract(t, {_REVIEW_RE}, 5) AS INT)) ORDER BY line_no) FILTER (WHERE kind = 'review') AS revs
+  FROM k GROUP BY file_name, rec
+)
+SELECT p.*, coalesce(sim[2:], []) AS similar, coalesce(paths, []) AS category_paths, coalesce(revs, []) AS reviews
+FROM prod p JOIN lists l ON p.file_name = l.file_name AND p.line_no = l.rec
+"""
+
+MERGE_DUMP_INTO_PRODUCTS_SQL = _LINES + _PRODUCTS + """
+, paths AS (
+  SELECT file_name, rec, list(t ORDER BY line_no) FILTER (WHERE kind = 'path') AS category_paths
+  FROM k GROUP BY file_name, rec
+), latest AS (
+  SELECT p.asin, arg_max_null(struct_pack(product_id := p.product_id, title := p.title,
+           product_group := p.product_group, salesrank := p.salesrank, reviews_total := p.reviews_total,
+           reviews_downloaded := p.reviews_downloaded, avg_rating := p.avg_rating,
+           category_paths := coalesce(c.category_paths, [])), (p.file_name, p.line_no)) AS r
+  FROM prod p JOIN paths c ON p.file_name = c.file_name AND p.line_no = c.rec
+  WHERE p.asin IS NOT NULL GROUP BY p.asin
+)
+SELECT r.product_id, l.asin, r.title, r.product_group, r.salesrank, r.reviews_total, r.reviews_downloaded,
+       r.avg_rating, r.category_paths
+FROM latest l
+UNION ALL
+SELECT p.* FROM products p WHERE p.asin NOT IN (SELECT asin FROM latest)
+"""

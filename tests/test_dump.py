@@ -21,6 +21,8 @@ CASES = {
     "dump_malformed_lines": (plans.dump_malformed_lines, plans.DUMP_MALFORMED_LINES_SQL),
     "dump_tagged_lines": (plans.dump_tagged_lines, plans.DUMP_TAGGED_LINES_SQL),
     "dump_product_changes": (plans.dump_product_changes, plans.DUMP_PRODUCT_CHANGES_SQL),
+    "dump_records": (plans.dump_records, plans.DUMP_RECORDS_SQL),
+    "merge_dump_into_products": (plans.merge_dump_into_products, plans.MERGE_DUMP_INTO_PRODUCTS_SQL),
 }
 
 
