@@ -119,7 +119,7 @@ def similar_pagerank(
     products: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-6,
+    tolerance: float = 2e-5,
     max_rounds: int = 500,
 ) -> DataFrame:
     """PageRank of every node of the directed graph (distinct links, no self edges).
@@ -128,7 +128,8 @@ def similar_pagerank(
     u -> v + dangling mass / N), where the dangling mass is the rank held by
     nodes without out-links. It stops when the largest relative change of a
     node's score in a round is under ``tolerance``; the remaining error is
-    then at most about ``tolerance * d / (1 - d)`` relative.
+    then about ``tolerance * d / (1 - d)`` relative (about 1e-4 for the
+    defaults), well inside a 0.1% budget.
     """
     links = directed_links(edges)
     nodes = graph_nodes(products, edges)

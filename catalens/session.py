@@ -55,3 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/catalens-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint root and return it read back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the plan only
+    once (a checkpoint of an uncached DataFrame computes it twice: once to
+    count, once to write). Each call writes to a new folder.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

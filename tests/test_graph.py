@@ -30,14 +30,13 @@ def test_matches_sql(spark, name):
 def _power_iteration(nodes, links, d=0.85, rounds=400):
     index = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)
-    out = np.zeros(n)
-    for s, _ in links:
-        out[index[s]] += 1
+    src = np.array([index[s] for s, _ in links], dtype=np.int64)
+    dst = np.array([index[t] for _, t in links], dtype=np.int64)
+    out = np.bincount(src, minlength=n).astype(float)
     pr = np.full(n, 1.0 / n)
     for _ in range(rounds):
         new = np.full(n, (1 - d) / n + d * pr[out == 0].sum() / n)
-        for s, t in links:
-            new[index[t]] += d * pr[index[s]] / out[index[s]]
+        np.add.at(new, dst, d * pr[src] / out[src])
         pr = new
     return dict(zip(nodes, pr))
 
@@ -61,8 +60,9 @@ def test_pagerank_fixed_point(spark):
         assert abs(got[node] - value) / value < 1e-3, node
 
 
-def test_pagerank_on_catalogue(spark):
-    root = data_dir("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_pagerank_on_catalogue(spark, folder):
+    root = data_dir(folder)
     got = {r.asin: r.pagerank for r in plans.similar_pagerank(spark, root).collect()}
     con = duck_views(root)
     nodes = [r[0] for r in con.execute(
