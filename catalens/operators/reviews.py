@@ -239,34 +239,55 @@ def late_reviews(reviews: DataFrame, min_lag_days: int = 30) -> DataFrame:
     return lagged.where(F.col("lag_days") > min_lag_days).select("review_id", "asin", "review_date", "loaded_at", "lag_days")
 
 
-def running_mean_rating(reviews: DataFrame) -> DataFrame:
+RUNNING_BLOCK = 1 << 16
+
+
+def running_mean_rating(reviews: DataFrame, block: int = RUNNING_BLOCK) -> DataFrame:
     """For every dated review, the product's cumulative mean rating up to it.
 
     Reviews are ordered by date, then review_id, within each product. A window
     over a whole product would put a product holding a large share of all
-    reviews into one task, so the running figures are built in two levels:
-
-    1. per (asin, day) counts and rating sums, and a running total over the
-       days of each product (a product has at most one row per calendar day);
-    2. a running count and sum over review_id within each (asin, day), offset
-       by the totals of the earlier days.
+    reviews into one task, so the running figures are built in three levels,
+    each window bounded whatever the skew:
+
+    1. per (asin, day): counts and rating sums, with a running total over the
+       days of each product (at most one row per calendar day);
+    2. per (asin, day, review_id block): a running total over the blocks of
+       each product-day (at most one row per block of ``block`` ids);
+    3. a running count and sum over review_id inside each block, offset by the
+       totals of the earlier days and earlier blocks of the same day.
     """
-    dated = dated_reviews(reviews, ["asin", "review_date", "rating"])
-    per_day = dated.groupBy("asin", "review_date").agg(
-        F.count(F.lit(1)).alias("day_count"),
-        F.sum("rating").cast("bigint").alias("day_sum"),
+    dated = dated_reviews(reviews, ["asin", "review_date", "rating"]).withColumn(
+        "blk", F.floor(F.col("review_id") / F.lit(block))
+    )
+    per_block = dated.groupBy("asin", "review_date", "blk").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").cast("bigint").alias("s")
     )
-    before = Window.partitionBy("asin").orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(
+    per_day = per_block.groupBy("asin", "review_date").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    days_before = Window.partitionBy("asin").orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
+    day_offsets = per_day.select(
         "asin",
         "review_date",
-        F.coalesce(F.sum("day_count").over(before), F.lit(0)).alias("prior_count"),
-        F.coalesce(F.sum("day_sum").over(before), F.lit(0)).alias("prior_sum"),
+        F.coalesce(F.sum("n").over(days_before), F.lit(0)).alias("day_n"),
+        F.coalesce(F.sum("s").over(days_before), F.lit(0)).alias("day_s"),
+    )
+    blocks_before = (
+        Window.partitionBy("asin", "review_date").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    block_offsets = per_block.select(
+        "asin",
+        "review_date",
+        "blk",
+        F.coalesce(F.sum("n").over(blocks_before), F.lit(0)).alias("blk_n"),
+        F.coalesce(F.sum("s").over(blocks_before), F.lit(0)).alias("blk_s"),
+    )
+    offsets = block_offsets.join(day_offsets, ["asin", "review_date"])
+    within = (
+        Window.partitionBy("asin", "review_date", "blk").orderBy("review_id").rowsBetween(Window.unboundedPreceding, 0)
     )
-    within = Window.partitionBy("asin", "review_date").orderBy("review_id").rowsBetween(Window.unboundedPreceding, 0)
-    joined = dated.join(offsets, ["asin", "review_date"])
-    running_count = F.col("prior_count") + F.count(F.lit(1)).over(within)
-    running_sum = F.col("prior_sum") + F.sum("rating").over(within)
+    joined = dated.join(offsets, ["asin", "review_date", "blk"])
+    running_count = F.col("day_n") + F.col("blk_n") + F.count(F.lit(1)).over(within)
+    running_sum = F.col("day_s") + F.col("blk_s") + F.sum("rating").over(within)
     return joined.select(
         "review_id",
         "asin",

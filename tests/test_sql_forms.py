@@ -75,3 +75,13 @@ def test_matches_sql(spark, name, folder):
     expected = cursor.fetchall()
     assert result.columns == expected_columns
     assert_same_rows(result.collect(), expected, f"{name}@{folder}")
+
+
+def test_running_mean_with_small_blocks(spark):
+    from catalens.operators.reviews import running_mean_rating
+    from catalens.sources import tables
+
+    root = data_dir("odd")
+    small = running_mean_rating(tables.reviews(spark, root), block=3)
+    cursor = duck_views(root).execute(reviews.RUNNING_MEAN_RATING_SQL)
+    assert_same_rows(small.collect(), cursor.fetchall(), "running mean, 3-id blocks")
