@@ -101,18 +101,25 @@ def top_rated_in_group(products: DataFrame, group: str, k: int = 10, match: str
     )
 
 
-def best_sellers_per_group(products: DataFrame, k: int = 10) -> DataFrame:
-    """:func:`best_sellers_in_group` for every non-null group in one pass."""
-    candidates = products.where(F.col("product_group").isNotNull() & is_ranked("salesrank")).select(
+def _in_groups(products: DataFrame, groups) -> DataFrame:
+    """Products of the listed groups (every non-null group when ``groups`` is None)."""
+    if groups is None:
+        return products.where(F.col("product_group").isNotNull())
+    return products.where(F.col("product_group").isin([str(g) for g in groups]))
+
+
+def best_sellers_per_group(products: DataFrame, k: int = 10, groups=None) -> DataFrame:
+    """:func:`best_sellers_in_group` for every non-null group (or the listed ones) in one pass."""
+    candidates = _in_groups(products, groups).where(is_ranked("salesrank")).select(
         "product_group", "product_id", "asin", "salesrank"
     )
     ranked = top_k_per_key(candidates, ["product_group"], best_selling(), k)
     return ranked.select("product_group", "position", "product_id", "asin", "salesrank")
 
 
-def top_rated_per_group(products: DataFrame, k: int = 10) -> DataFrame:
-    """:func:`top_rated_in_group` for every non-null group in one pass."""
-    candidates = products.where(F.col("product_group").isNotNull() & F.col("avg_rating").isNotNull()).select(
+def top_rated_per_group(products: DataFrame, k: int = 10, groups=None) -> DataFrame:
+    """:func:`top_rated_in_group` for every non-null group (or the listed ones) in one pass."""
+    candidates = _in_groups(products, groups).where(F.col("avg_rating").isNotNull()).select(
         "product_group", "product_id", "asin", "avg_rating"
     )
     ranked = top_k_per_key(candidates, ["product_group"], top_rated(), k)
