@@ -165,3 +165,27 @@ def salesrank_quantiles_by_group(products: DataFrame, probabilities=(0.5, 0.9, 0
         F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1).alias("p"),
         F.col("salesrank_q").cast("bigint").alias("salesrank_q"),
     )
+
+
+def category_best_sellers(products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-selling ranked products filed under each leaf category.
+
+    A product that lists the same leaf twice counts once. Ranking sits on a
+    window keyed by the category, so the per-category limit applies before the
+    shuffle.
+    """
+    leaves = (
+        products.where(is_ranked("salesrank"))
+        .select("product_id", "asin", "salesrank", F.explode("category_paths").alias("path"))
+        .select(
+            category_leaf_id("path").alias("category_id"),
+            category_leaf_name("path").alias("category_name"),
+            "product_id",
+            "asin",
+            "salesrank",
+        )
+        .where(F.col("category_id").isNotNull())
+        .distinct()
+    )
+    ranked = top_k_per_key(leaves, ["category_id", "category_name"], best_selling(), k)
+    return ranked.select("category_id", "category_name", "position", "product_id", "asin", "salesrank")

@@ -295,3 +295,20 @@ def running_mean_rating(reviews: DataFrame, block: int = RUNNING_BLOCK) -> DataF
         running_count.cast("bigint").alias("running_count"),
         (running_sum / running_count).cast("double").alias("running_mean"),
     )
+
+
+def customer_rating_bias(reviews: DataFrame) -> DataFrame:
+    """How far each reviewer's ratings sit from other reviewers' ratings of the same products.
+
+    For every review of a product with at least two reviews, the gap is its
+    rating minus the mean rating of the product's other reviews. Per reviewer:
+    the number of such reviews and their mean gap. Product totals are reduced
+    per product first and joined back on asin.
+    """
+    base = unique_reviews(reviews, ["asin", "customer_id", "rating"])
+    totals = base.groupBy("asin").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    rated = base.where(F.col("customer_id").isNotNull()).join(totals.where(F.col("n") >= 2), "asin")
+    gap = F.col("rating") - (F.col("s") - F.col("rating")) / (F.col("n") - 1)
+    return rated.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("compared_reviews"), F.avg(gap).alias("mean_gap")
+    )

@@ -129,3 +129,20 @@ GROUP BY ALL
 
 def salesrank_quantiles_by_group(spark: SparkSession, root: str) -> DataFrame:
     return ops.salesrank_quantiles_by_group(tables.products(spark, root))
+
+
+def category_best_sellers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return ops.category_best_sellers(tables.products(spark, root), k)
+
+
+CATEGORY_BEST_SELLERS_SQL = """
+SELECT category_id, category_name, position, product_id, asin, salesrank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY category_id, category_name ORDER BY salesrank, product_id) AS INT)
+            AS position
+  FROM (SELECT DISTINCT CAST(regexp_extract(path, '\\|([^|]*)\\[(\\d+)\\]$', 2) AS BIGINT) AS category_id,
+               regexp_extract(path, '\\|([^|]*)\\[(\\d+)\\]$', 1) AS category_name, product_id, asin, salesrank
+        FROM (SELECT product_id, asin, salesrank, unnest(category_paths) AS path FROM products
+              WHERE salesrank IS NOT NULL AND salesrank <> -1)
+        WHERE regexp_matches(path, '\\|([^|]*)\\[(\\d+)\\]$'))
+) WHERE position <= 10
+"""

@@ -69,7 +69,7 @@ def top_reviews_by_helpful(spark: SparkSession, root: str, asin: str = EXAMPLE_A
 def _top_reviews_sql(where: str, order: str) -> str:
     return f"""
 SELECT position, review_id, asin, review_date, customer_id, rating, votes, helpful FROM (
-  SELECT *, row_number() OVER (PARTITION BY asin ORDER BY {order}) AS position
+  SELECT *, CAST(row_number() OVER (PARTITION BY asin ORDER BY {order}) AS INT) AS position
   FROM {UNIQUE_REVIEWS} r WHERE {where}
 ) WHERE position <= 5
 """
@@ -89,7 +89,7 @@ def review_highlights(spark: SparkSession, root: str, asin: str = EXAMPLE_ASIN,
 
 REVIEW_HIGHLIGHTS_SQL = f"""
 SELECT band, position, review_id, review_date, customer_id, rating, helpful FROM (
-  SELECT *, row_number() OVER (PARTITION BY band ORDER BY helpful DESC, review_id) AS position
+  SELECT *, CAST(row_number() OVER (PARTITION BY band ORDER BY helpful DESC, review_id) AS INT) AS position
   FROM (SELECT *, CASE WHEN rating = 5 THEN 'high' ELSE 'low' END AS band
         FROM {UNIQUE_REVIEWS} r WHERE asin = '{EXAMPLE_ASIN}')
 ) WHERE position <= 5
@@ -101,7 +101,7 @@ def review_highlights_all(spark: SparkSession, root: str, k: int = 5) -> DataFra
 
 REVIEW_HIGHLIGHTS_ALL_SQL = f"""
 SELECT asin, band, position, review_id, review_date, customer_id, rating, helpful FROM (
-  SELECT *, row_number() OVER (PARTITION BY asin, band ORDER BY helpful DESC, review_id) AS position
+  SELECT *, CAST(row_number() OVER (PARTITION BY asin, band ORDER BY helpful DESC, review_id) AS INT) AS position
   FROM (SELECT *, CASE WHEN rating = 5 THEN 'high' ELSE 'low' END AS band FROM {UNIQUE_REVIEWS} r)
 ) WHERE position <= 5
 """
@@ -289,3 +289,15 @@ WITH flagged AS (
 SELECT review_id, asin, problem FROM (SELECT review_id, asin, unnest(problems) AS problem FROM flagged)
 WHERE problem IS NOT NULL
 """
+
+
+def customer_rating_bias(spark: SparkSession, root: str) -> DataFrame:
+    return ops.customer_rating_bias(tables.reviews(spark, root))
+
+
+CUSTOMER_RATING_BIAS_SQL = f"""
+WITH r AS (SELECT asin, customer_id, rating FROM {UNIQUE_REVIEWS} u),
+t AS (SELECT asin, count(*) AS n, sum(rating) AS s FROM r GROUP BY asin)
+SELECT customer_id, count(*) AS compared_reviews, avg(rating - (s - rating) / (n - 1)) AS mean_gap
+FROM r JOIN t USING (asin) WHERE customer_id IS NOT NULL AND n >= 2 GROUP BY customer_id
+"""

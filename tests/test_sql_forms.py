@@ -20,6 +20,8 @@ CASES = {
     "top_reviews_by_helpful": (reviews.top_reviews_by_helpful, reviews.TOP_REVIEWS_BY_HELPFUL_SQL),
     "review_highlights": (reviews.review_highlights, reviews.REVIEW_HIGHLIGHTS_SQL),
     "review_highlights_all": (reviews.review_highlights_all, reviews.REVIEW_HIGHLIGHTS_ALL_SQL),
+    "category_best_sellers": (products.category_best_sellers, products.CATEGORY_BEST_SELLERS_SQL),
+    "customer_rating_bias": (reviews.customer_rating_bias, reviews.CUSTOMER_RATING_BIAS_SQL),
     "rating_sum_by_year": (reviews.rating_sum_by_year, reviews.RATING_SUM_BY_YEAR_SQL),
     "review_count_by_year": (reviews.review_count_by_year, reviews.REVIEW_COUNT_BY_YEAR_SQL),
     "mean_rating_by_year": (reviews.mean_rating_by_year, reviews.MEAN_RATING_BY_YEAR_SQL),
