@@ -213,41 +213,43 @@ def similar_hop_distance(edges: DataFrame, source: str, max_rounds: int = 100000
     return reached.all().select("asin", F.col("hops").cast("int").alias("hops"))
 
 
-def better_selling_closure(edges: DataFrame, products: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def better_selling_closure(edges: DataFrame, products: DataFrame, max_rounds: int = 64) -> DataFrame:
     """For every ranked product, all products reachable by steps to strictly better ranks.
 
     A step follows a link from a ranked product to a ranked product with a
-    smaller sales rank, so chains cannot loop. Semi-naive evaluation: each
-    round extends only the pairs first found in the previous round by one step
-    and keeps those not known yet. The result counts the distinct reached
-    products and names the best of them (smallest rank, ties by asin).
+    smaller sales rank, so chains cannot loop. The closure is built by path
+    doubling: each round joins the pairs first found in the previous round
+    with every known pair on either side, so after round ``i`` all chains of
+    up to 2^i steps are known and the rounds grow with the logarithm of the
+    longest chain. The result counts the distinct reached products and names
+    the best of them (smallest rank, ties by asin).
     """
     spark = edges.sparkSession
     ranked = products.where(is_ranked("salesrank")).select("asin", "salesrank")
     links = directed_links(edges)
     src = ranked.select(F.col("asin").alias("src"), F.col("salesrank").alias("src_rank"))
     dst = ranked.select(F.col("asin").alias("dst"), F.col("salesrank").alias("dst_rank"))
-    steps = Rounds(spark, "closure-steps").write(
-        links.join(src, "src").join(dst, "dst").where(F.col("dst_rank") < F.col("src_rank")).select(
-            "src", "dst", "dst_rank"
-        ),
-        0,
-    )
+    steps = links.join(src, "src").join(dst, "dst").where(F.col("dst_rank") < F.col("src_rank"))
     found = Rounds(spark, "closure-pairs")
     delta = found.write(
-        steps.select(F.col("src").alias("asin"), F.col("dst").alias("reached"), F.col("dst_rank").alias("rank")), 1
+        steps.select(F.col("src").alias("asin"), F.col("dst").alias("reached"), F.col("dst_rank").alias("rank")), 0
     )
-    for round_no in range(2, max_rounds + 2):
-        known = found.all().select("asin", "reached")
+    for round_no in range(1, max_rounds + 1):
+        known = found.all().select("asin", "reached", "rank")
+        left = delta.select("asin", F.col("reached").alias("mid"))
+        right = known.select(F.col("asin").alias("mid"), "reached", "rank")
+        ahead = left.join(right, "mid").select("asin", "reached", "rank")
+        before = known.select("asin", F.col("reached").alias("mid")).join(
+            delta.select(F.col("asin").alias("mid"), "reached", "rank"), "mid"
+        ).select("asin", "reached", "rank")
         extended = (
-            delta.join(steps, delta["reached"] == steps["src"])
-            .select("asin", F.col("dst").alias("reached"), F.col("dst_rank").alias("rank"))
-            .distinct()
-            .join(known, ["asin", "reached"], "left_anti")
+            ahead.unionByName(before).distinct().join(known.select("asin", "reached"), ["asin", "reached"], "left_anti")
         )
         delta = found.write(extended, round_no)
         if delta.isEmpty():
             break
+    else:
+        raise RuntimeError(f"closure did not settle in {max_rounds} rounds")
     pairs = found.all()
     return pairs.groupBy("asin").agg(
         F.count(F.lit(1)).alias("reachable"),
