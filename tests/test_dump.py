@@ -56,6 +56,8 @@ def test_same_tables_for_any_block_size(spark, block):
         assert_same_rows(cut[name].collect(), whole[name].collect(), f"{name}/block={block}")
 
 
+# A made-up dump for the test: a preamble, a bare record, labels inside a title, a repeated
+# review line, a review line cut short and an unindented reviews header.
 EXAMPLE = [
     "# made-up catalogue for the test: these two lines are not a record",
     "Total items: 4",
