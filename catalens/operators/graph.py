@@ -70,10 +70,12 @@ def similar_components(products: DataFrame, edges: DataFrame, max_rounds: int =
     """Connected components of the graph with edges taken as undirected.
 
     Min-label propagation: every node starts with its own asin as label and
-    repeatedly takes the smallest label among its neighbours. Only nodes whose
-    label dropped in the last round send messages in the next one, so late
-    rounds touch little data. It stops when no label changes; the label is
-    then the smallest asin of the component.
+    repeatedly takes the smallest label among its neighbours. Labels only
+    ever drop, so the state is an append-only log of drops (one round per
+    partition) and a node's label is the smallest it has logged. Only nodes
+    whose label dropped in the last round send messages in the next one, so
+    late rounds touch little data and each round writes once. It stops when
+    no label drops; the label is then the smallest asin of the component.
     """
     spark = edges.sparkSession
     links = directed_links(edges)
@@ -81,34 +83,26 @@ def similar_components(products: DataFrame, edges: DataFrame, max_rounds: int =
         links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct()
     undirected = Rounds(spark, "components-links").write(undirected, 0)
-    state = Rounds(spark, "components-labels")
-    changes = Rounds(spark, "components-changes")
-    labels = state.write(graph_nodes(products, edges).select("node", F.col("node").alias("label")), 0)
-    frontier = labels
+    drops = Rounds(spark, "components-labels")
+    frontier = drops.write(graph_nodes(products, edges).select("node", F.col("node").alias("label")), 0)
     for round_no in range(1, max_rounds + 1):
+        current = drops.all().groupBy("node").agg(F.min("label").alias("label"))
         offers = (
             undirected.join(frontier, undirected["src"] == frontier["node"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("offer"))
         )
-        improved = changes.write(
-            offers.join(labels, "node").where(F.col("offer") < F.col("label")).select(
+        frontier = drops.write(
+            offers.join(current, "node").where(F.col("offer") < F.col("label")).select(
                 "node", F.col("offer").alias("label")
             ),
             round_no,
         )
-        if improved.isEmpty():
+        if frontier.isEmpty():
             break
-        labels = state.write(
-            labels.join(improved.withColumnRenamed("label", "new_label"), "node", "left").select(
-                "node", F.coalesce("new_label", "label").alias("label")
-            ),
-            round_no,
-        )
-        state.drop(round_no - 1)
-        frontier = improved
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    labels = drops.all().groupBy("node").agg(F.min("label").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("asin"), F.col("label").alias("component"), "component_size"
