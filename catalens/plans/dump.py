@@ -83,9 +83,24 @@ def load_dump_tables(spark: SparkSession, root: str, out_dir: str | None = None)
     return load_parsed_tables(_parsed(spark, root), target)
 
 
+DETAIL_KINDS = ("title", "group", "salesrank", "similar", "categories", "path", "reviews", "review")
+
+
 def latest_dump_records(parsed: DataFrame) -> DataFrame:
-    """The latest record of every asin: greatest file_name, then greatest Id line."""
+    """The latest record of every asin: greatest file_name, then greatest Id line.
+
+    A bare record (no line beyond its Id and ASIN, or a 'discontinued product'
+    note) carries nulls for everything else, its category list included, as
+    the catalogue stores bare products; another record without category lines
+    gets an empty list.
+    """
     recs = dump.records(parsed, nested=False).where(F.col("asin").isNotNull())
+    details = parsed.groupBy("file_name", F.col("record_line").alias("line_no")).agg(
+        F.max(F.col("kind").isin(*DETAIL_KINDS)).alias("has_details")
+    )
+    recs = recs.join(details, ["file_name", "line_no"]).withColumn(
+        "category_paths", F.when(F.col("has_details"), F.col("category_paths"))
+    )
     fields = [c for c in PRODUCT_COLUMNS if c != "asin"]
     latest = recs.groupBy("asin").agg(F.max(F.struct("file_name", "line_no", *fields)).alias("r"))
     return latest.select("asin", *[F.col(f"r.{c}").alias(c) for c in fields])
@@ -275,13 +290,15 @@ FROM prod p JOIN lists l ON p.file_name = l.file_name AND p.line_no = l.rec
 
 MERGE_DUMP_INTO_PRODUCTS_SQL = _LINES + _PRODUCTS + """
 , paths AS (
-  SELECT file_name, rec, list(t ORDER BY line_no) FILTER (WHERE kind = 'path') AS category_paths
+  SELECT file_name, rec,
+         CASE WHEN bool_or(kind IN ('title', 'group', 'salesrank', 'similar', 'categories', 'path', 'reviews', 'review'))
+              THEN coalesce(list(t ORDER BY line_no) FILTER (WHERE kind = 'path'), []) END AS category_paths
   FROM k GROUP BY file_name, rec
 ), latest AS (
   SELECT p.asin, arg_max_null(struct_pack(product_id := p.product_id, title := p.title,
            product_group := p.product_group, salesrank := p.salesrank, reviews_total := p.reviews_total,
            reviews_downloaded := p.reviews_downloaded, avg_rating := p.avg_rating,
-           category_paths := coalesce(c.category_paths, [])), (p.file_name, p.line_no)) AS r
+           category_paths := c.category_paths), (p.file_name, p.line_no)) AS r
   FROM prod p JOIN paths c ON p.file_name = c.file_name AND p.line_no = c.rec
   WHERE p.asin IS NOT NULL GROUP BY p.asin
 )

@@ -111,9 +111,11 @@ def test_merge_dump_into_products(spark):
     for asin, row in rows.items():
         if asin in latest:
             src = latest[asin]
-            assert (row.product_id, row.title, row.salesrank, row.avg_rating, row.category_paths) == (
-                src.product_id, src.title, src.salesrank, src.avg_rating, src.category_paths
+            bare = src.title is None and src.product_group is None and src.salesrank is None
+            assert (row.product_id, row.title, row.salesrank, row.avg_rating) == (
+                src.product_id, src.title, src.salesrank, src.avg_rating
             )
+            assert row.category_paths == (None if bare else src.category_paths)
         else:
             assert row == catalogue[asin]
     again = plans.merge_dump_into_products(spark, root, out + "/m2")
