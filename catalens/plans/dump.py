@@ -83,24 +83,13 @@ def load_dump_tables(spark: SparkSession, root: str, out_dir: str | None = None)
     return load_parsed_tables(_parsed(spark, root), target)
 
 
-DETAIL_KINDS = ("title", "group", "salesrank", "similar", "categories", "path", "reviews", "review")
-
-
 def latest_dump_records(parsed: DataFrame) -> DataFrame:
     """The latest record of every asin: greatest file_name, then greatest Id line.
 
-    A bare record (no line beyond its Id and ASIN, or a 'discontinued product'
-    note) carries nulls for everything else, its category list included, as
-    the catalogue stores bare products; another record without category lines
-    gets an empty list.
+    A bare record carries nulls for everything but product_id and asin, its
+    category list included (see :func:`catalens.sources.dump.with_bare_paths`).
     """
-    recs = dump.records(parsed, nested=False).where(F.col("asin").isNotNull())
-    details = parsed.groupBy("file_name", F.col("record_line").alias("line_no")).agg(
-        F.max(F.col("kind").isin(*DETAIL_KINDS)).alias("has_details")
-    )
-    recs = recs.join(details, ["file_name", "line_no"]).withColumn(
-        "category_paths", F.when(F.col("has_details"), F.col("category_paths"))
-    )
+    recs = dump.with_bare_paths(parsed, dump.records(parsed, nested=False).where(F.col("asin").isNotNull()))
     fields = [c for c in PRODUCT_COLUMNS if c != "asin"]
     latest = recs.groupBy("asin").agg(F.max(F.struct("file_name", "line_no", *fields)).alias("r"))
     return latest.select("asin", *[F.col(f"r.{c}").alias(c) for c in fields])
