@@ -249,3 +249,23 @@ def better_selling_closure(edges: DataFrame, products: DataFrame, max_rounds: in
         F.count(F.lit(1)).alias("reachable"),
         F.min(F.struct("rank", "reached")).alias("best"),
     ).select("asin", "reachable", F.col("best.reached").alias("best_asin"), F.col("best.rank").alias("best_salesrank"))
+
+
+def similar_components_by_group(products: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected components using only links between two products of the same group.
+
+    Nodes are the products with a group; a component never crosses groups, so
+    its smallest asin names a cluster of substitutes inside one group.
+    """
+    grouped = products.where(F.col("product_group").isNotNull()).select("asin", "product_group")
+    src = grouped.select(F.col("asin"), F.col("product_group").alias("g1"))
+    dst = grouped.select(F.col("asin").alias("similar_asin"), F.col("product_group").alias("g2"))
+    inside = (
+        edges.select("asin", "similar_asin")
+        .join(src, "asin")
+        .join(dst, "similar_asin")
+        .where(F.col("g1") == F.col("g2"))
+        .select("asin", "similar_asin")
+    )
+    components = similar_components(grouped.select("asin"), inside)
+    return components.join(grouped, "asin").select("asin", "product_group", "component", "component_size")

@@ -67,3 +67,26 @@ reach(node, label) AS (
 labels AS (SELECT node, min(label) AS component FROM reach GROUP BY node)
 SELECT node AS asin, component, count(*) OVER (PARTITION BY component) AS component_size FROM labels
 """
+
+
+def similar_components_by_group(spark: SparkSession, root: str) -> DataFrame:
+    return ops.similar_components_by_group(tables.products(spark, root), tables.similar_edges(spark, root))
+
+
+SIMILAR_COMPONENTS_BY_GROUP_SQL = """
+WITH RECURSIVE nodes AS (SELECT asin AS node, product_group FROM products WHERE product_group IS NOT NULL),
+inside AS (
+  SELECT e.asin AS u, e.similar_asin AS v FROM similar_edges e
+  JOIN nodes a ON e.asin = a.node JOIN nodes b ON e.similar_asin = b.node
+  WHERE a.product_group = b.product_group
+),
+links AS (SELECT u, v FROM inside UNION SELECT v, u FROM inside),
+reach(node, label) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT l.v, r.label FROM reach r JOIN links l ON l.u = r.node
+),
+labels AS (SELECT node, min(label) AS component FROM reach GROUP BY node)
+SELECT l.node AS asin, n.product_group, l.component, count(*) OVER (PARTITION BY l.component) AS component_size
+FROM labels l JOIN nodes n ON l.node = n.node
+"""

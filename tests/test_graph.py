@@ -14,6 +14,7 @@ CASES = {
     "similar_hop_distance": (plans.similar_hop_distance, plans.SIMILAR_HOP_DISTANCE_SQL),
     "better_selling_closure": (plans.better_selling_closure, plans.BETTER_SELLING_CLOSURE_SQL),
     "similar_components": (plans.similar_components, plans.SIMILAR_COMPONENTS_SQL),
+    "similar_components_by_group": (plans.similar_components_by_group, plans.SIMILAR_COMPONENTS_BY_GROUP_SQL),
 }
 
 
