@@ -39,15 +39,11 @@ def top_k_per_key(
     costs no more to shuffle than any other.
 
     With ``unique_by`` the rows may contain exact copies sharing that column
-    (re-delivered rows). Copies tie on the whole order, so ``dense_rank`` keeps
-    every copy of the first ``k`` distinct values; the copies (equal in every
-    column) are then removed from that small result and the survivors
-    numbered. This avoids
-    de-duplicating the whole input before ranking.
+    (re-delivered rows). They are removed first with a distinct whose
+    map-side partial aggregate collapses the copies inside every task, so even
+    a row delivered a vast number of times reaches the ranking only once per
+    task; ranking copies instead would carry all of them to one task.
     """
+    source = df.distinct() if unique_by is not None else df
     w = Window.partitionBy(*keys).orderBy(*order)
-    if unique_by is None:
-        return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)
-    candidates = df.withColumn("_dense", F.dense_rank().over(w)).where(F.col("_dense") <= k).drop("_dense")
-    distinct = candidates.distinct()
-    return distinct.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)
+    return source.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)
