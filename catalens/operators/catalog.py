@@ -108,20 +108,28 @@ def review_count_gaps(products: DataFrame, reviews: DataFrame) -> DataFrame:
     return joined.where(~agree).select("asin", "reviews_total", "reviews_downloaded", "listed_count")
 
 
-def approx_distinct_reviewers_by_group(products: DataFrame, reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_reviewers_by_group(products: DataFrame, reviews: DataFrame, lg_k: int = 14) -> DataFrame:
     """Exact review counts and approximate distinct reviewers per group.
 
-    The distinct count is a HyperLogLog++ sketch merged across tasks; its
-    memory is fixed by ``rsd`` and does not grow with the number of reviewers.
+    Reviews are reduced per product first: an exact count and a HyperLogLog
+    sketch of its customers (Apache DataSketches, 2^lg_k buckets; relative
+    standard error about 1.04 / 2^(lg_k / 2), 0.8% for the default). Those
+    product rows are joined with products and the sketches merged per group,
+    so no join ever carries one product's reviews row by row.
     """
     base = unique_reviews(reviews.where(F.col("customer_id").isNotNull()), ["asin", "customer_id"])
-    return (
-        base.join(_groups(products), "asin")
+    per_product = base.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("customer_id", lg_k).alias("sketch")
+    )
+    per_group = (
+        per_product.join(_groups(products), "asin")
         .groupBy("product_group")
-        .agg(
-            F.count(F.lit(1)).alias("reviews"),
-            F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-        )
+        .agg(F.sum("n").alias("reviews"), F.hll_union_agg("sketch").alias("sketch"))
+    )
+    return per_group.select(
+        "product_group",
+        F.col("reviews").cast("bigint").alias("reviews"),
+        F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_customers"),
     )
 
 

@@ -68,8 +68,9 @@ def test_frequent_reviewers_with_tiny_summaries(spark):
     assert abs(got["HEAVY"] - 10000) <= 0.01 * 30000
 
 
-def test_approx_distinct_reviewers(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["odd", "sf0.01", "sf0.1"])
+def test_approx_distinct_reviewers(spark, folder):
+    root = data_dir(folder)
     got = {r.product_group: (r.reviews, r.approx_customers) for r in catalog.approx_distinct_reviewers_by_group(spark, root).collect()}
     exact = duck_views(root).execute(
         """SELECT p.product_group, count(*), count(DISTINCT r.customer_id)
