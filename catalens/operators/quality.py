@@ -21,29 +21,35 @@ PROBLEMS = (
 def flag_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Every review row with ``problems``: the codes of the checks it fails.
 
-    Copies of a review_id are found by counting rows per review_id and joining
-    back only the ids seen more than once; known products by joining the
-    distinct catalogue keys. Both joins are on well-spread keys or small
-    sides, and adaptive execution splits the partition of a popular product.
+    Problem keys are found first and only they are joined back: review_ids
+    counted more than once, and asins of reviews that match no products row
+    (distinct review asins anti-joined with the catalogue keys). Both sets
+    are normally small, so adaptive execution broadcasts them by measured
+    size and the review rows are not shuffled by product at all; when they
+    are large, the joins are sort-merge joins with skewed partitions split.
     """
     repeated = (
         reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(
             "review_id", F.lit(True).alias("repeated")
         )
     )
-    known = products.select("asin").distinct().withColumn("known", F.lit(True))
-    joined = reviews.join(repeated, "review_id", "left").join(known, "asin", "left")
+    unknown = (
+        reviews.select("asin").distinct()
+        .join(products.select("asin").distinct(), "asin", "left_anti")
+        .withColumn("unknown", F.lit(True))
+    )
+    joined = reviews.join(repeated, "review_id", "left").join(unknown, "asin", "left")
     checks = [
         ("bad_date", listed_date("review_date").isNull()),
         ("rating_range", F.col("rating").isNull() | ~F.col("rating").between(1, 5)),
         ("helpful_over_votes", F.col("helpful") > F.col("votes")),
         ("negative_count", (F.col("votes") < 0) | (F.col("helpful") < 0)),
         ("no_customer", F.col("customer_id").isNull() | (F.trim("customer_id") == "")),
-        ("unknown_product", F.col("known").isNull()),
+        ("unknown_product", F.col("unknown").isNotNull()),
         ("delivered_twice", F.col("repeated").isNotNull()),
     ]
     problems = F.filter(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]), lambda p: p.isNotNull())
-    return joined.withColumn("problems", problems).drop("repeated", "known")
+    return joined.withColumn("problems", problems).drop("repeated", "unknown")
 
 
 def split_reviews(reviews: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
