@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from catalens.llm import exact_dedup, sharding
+from catalens.llm import byte_bpe, exact_dedup, language, packing, sharding
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
 
 
+def _vocabulary(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_bpe_digests(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests of both."""
+    return byte_bpe.round_trip_digests(_documents(spark, root), _vocabulary("byte_bpe_50k.tiktoken", tokenizers))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document, a third of them held out from training."""
+    return language.identify(_documents(spark, root))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as token pieces placed in training sequences of 1024 tokens."""
+    return packing.pack(_documents(spark, root), _vocabulary("byte_bpe_50k.json", tokenizers))
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of equal texts and the document of each that stays."""
     return exact_dedup.exact_copies(_documents(spark, root))
