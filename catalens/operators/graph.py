@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalens.functions import is_ranked
-from catalens.session import work_dir
+from catalens.session import materialize, work_dir
 
 
 class Rounds:
@@ -66,46 +66,63 @@ def directed_links(edges: DataFrame) -> DataFrame:
     )
 
 
-def similar_components(products: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected components of the graph with edges taken as undirected.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Connected components of ``links`` (src, dst), taken as undirected.
 
-    Min-label propagation: every node starts with its own asin as label and
-    repeatedly takes the smallest label among its neighbours. Labels only
-    ever drop, so the state is an append-only log of drops (one round per
-    partition) and a node's label is the smallest it has logged. Only nodes
-    whose label dropped in the last round send messages in the next one, so
-    late rounds touch little data and each round writes once. It stops when
-    no label drops; the label is then the smallest asin of the component.
+    Every round moves each node to the least of itself and its neighbours, in
+    an order drawn anew from a hash, and links the nodes they moved to. At
+    least about half of the nodes that still have links fall away in a round,
+    so even a long chain settles in a number of rounds near the logarithm of
+    its length, and the loop ends by itself when no link is left. Both sides
+    of every join on a node are read from storage, so adaptive execution can
+    split the links of a very popular node.
+
+    Returns node, component (the smallest node of it) and component_size for
+    every node that has a link to another one.
     """
-    spark = edges.sparkSession
-    links = directed_links(edges)
-    undirected = links.select("src", "dst").unionByName(
-        links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    undirected = Rounds(spark, "components-links").write(undirected, 0)
-    drops = Rounds(spark, "components-labels")
-    frontier = drops.write(graph_nodes(products, edges).select("node", F.col("node").alias("label")), 0)
-    for round_no in range(1, max_rounds + 1):
-        current = drops.all().groupBy("node").agg(F.min("label").alias("label"))
-        offers = (
-            undirected.join(frontier, undirected["src"] == frontier["node"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        frontier = drops.write(
-            offers.join(current, "node").where(F.col("offer") < F.col("label")).select(
-                "node", F.col("offer").alias("label")
-            ),
+    spark = links.sparkSession
+    edges, moves = Rounds(spark, "components-links"), Rounds(spark, "components-moves")
+
+    def undirected(src: str, dst: str) -> list:
+        return [F.least(src, dst).alias("src"), F.greatest(src, dst).alias("dst")]
+
+    current = edges.write(links.where("src != dst").select(*undirected("src", "dst")).distinct(), 0)
+    moved, round_no = [], 0
+    while not current.isEmpty():
+        def drawn(node: str):
+            return F.struct(F.xxhash64(F.lit(round_no), node).alias("draw"), F.col(node).alias("node"))
+
+        both = current.unionByName(current.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        nearest = both.groupBy("src").agg(F.min(drawn("dst")).alias("near"))
+        step = moves.write(nearest.select(F.col("src").alias("node"), F.least(drawn("src"), "near")["node"].alias("to")), round_no)
+        moved.append(step)
+        round_no += 1
+        current = edges.write(
+            current.join(step.select(F.col("node").alias("src"), F.col("to").alias("a")), "src")
+            .join(step.select(F.col("node").alias("dst"), F.col("to").alias("b")), "dst")
+            .where("a != b").select(*undirected("a", "b")).distinct(),
             round_no,
         )
-        if frontier.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    labels = drops.all().groupBy("node").agg(F.min("label").alias("label"))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("asin"), F.col("label").alias("component"), "component_size"
+        edges.drop(round_no - 1)
+    if not moved:
+        return current.select(F.col("src").alias("node"), F.col("dst").alias("component"), F.lit(0).cast("long").alias("component_size"))
+    found = moved[0].withColumnRenamed("to", "label")
+    for step in moved[1:]:
+        found = found.join(step.withColumnRenamed("node", "label"), "label", "left").select(
+            "node", F.coalesce("to", "label").alias("label"))
+    found = materialize(found, "components-labels")
+    named = found.groupBy("label").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return found.join(materialize(named, "components-names"), "label").select("node", "component", "component_size")
+
+
+def similar_components(products: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected components of the graph with edges taken as undirected; a node without links is its own."""
+    found = connected_components(directed_links(edges))
+    nodes = graph_nodes(products, edges)
+    return nodes.join(found, "node", "left").select(
+        F.col("node").alias("asin"),
+        F.coalesce("component", "node").alias("component"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
     )
 
 
@@ -260,12 +277,13 @@ def similar_components_by_group(products: DataFrame, edges: DataFrame) -> DataFr
     grouped = products.where(F.col("product_group").isNotNull()).select("asin", "product_group")
     src = grouped.select(F.col("asin"), F.col("product_group").alias("g1"))
     dst = grouped.select(F.col("asin").alias("similar_asin"), F.col("product_group").alias("g2"))
-    inside = (
+    inside = materialize(
         edges.select("asin", "similar_asin")
         .join(src, "asin")
         .join(dst, "similar_asin")
         .where(F.col("g1") == F.col("g2"))
-        .select("asin", "similar_asin")
+        .select("asin", "similar_asin"),
+        "links-in-groups",
     )
     components = similar_components(grouped.select("asin"), inside)
     return components.join(grouped, "asin").select("asin", "product_group", "component", "component_size")
