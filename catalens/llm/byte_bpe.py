@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -54,6 +55,11 @@ def merge_ranked(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[part] for part in parts]
 
 
+def little_endian(ids: list[int]) -> bytes:
+    """Ids as unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Irregular(Exception):
     """White space before a blank: the split pattern must see the whole text."""
 
@@ -75,8 +81,7 @@ class Codec(dict):
         self.find = regex.compile(pattern).findall
 
     def _encode(self, text: str) -> bytes:
-        ids = [i for piece in self.find(text) for i in merge_ranked(piece.encode(), self.ranks)]
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        return little_endian([i for piece in self.find(text) for i in merge_ranked(piece.encode(), self.ranks)])
 
     def __missing__(self, stretch: str) -> bytes:
         if not stretch or stretch[-1].isspace():
@@ -110,12 +115,12 @@ class Codec(dict):
 _codecs: dict[str, Codec] = {}
 
 
-def codec_for(table: bytes, pattern: str = SPLIT_PATTERN) -> Codec:
+def codec_for(table: bytes, pattern: str = SPLIT_PATTERN, kind: type[Codec] = Codec) -> Codec:
     """The codec of a packed rank table, built once in each worker process."""
-    key = hashlib.sha256(table + pattern.encode()).hexdigest()
+    key = hashlib.sha256(table + pattern.encode() + kind.__name__.encode()).hexdigest()
     if key not in _codecs:
         _codecs.clear()
-        _codecs[key] = Codec({base64.b64decode(p): int(r) for p, r in map(bytes.split, table.splitlines())}, pattern)
+        _codecs[key] = kind({base64.b64decode(p): int(r) for p, r in map(bytes.split, table.splitlines())}, pattern)
     return _codecs[key]
 
 

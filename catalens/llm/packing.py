@@ -16,16 +16,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalens.llm.byte_bpe import codec_for, packed, read_ranks
+from catalens.llm.byte_bpe import SPLIT_PATTERN, Codec, codec_for, little_endian, packed, read_ranks
 from catalens.llm.common import numbered
 from catalens.session import materialize
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+class FastCodec(Codec):
+    """A codec that leaves the merges of new stretches to the tokenizer library."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+        super().__init__(ranks, pattern)
+        self.library = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def _encode(self, text: str) -> bytes:
+        return little_endian(self.library.encode_ordinary(text))
+
+
 def combinations(window: int) -> np.ndarray:
     """Rows of three lengths (0: none) that fill a window: two of any length, or three with two alike."""
     pairs = [(a, window - a, 0) for a in range(window // 2, window)]
@@ -85,7 +97,7 @@ def cut(docs: DataFrame, rank_file: str, window: int = 1024, end_id: int = 0, te
     end = int(end_id).to_bytes(4, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_for(table)
+        codec = codec_for(table, kind=FastCodec)
         for batch in batches:
             rows = []
             for key, value in zip(batch["doc_id"].to_pylist(), batch["text"]):

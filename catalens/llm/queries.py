@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalens.llm import byte_bpe, exact_dedup, language, packing, sharding
+from catalens.llm import byte_bpe, exact_dedup, language, near_duplicates, packing, sharding
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -32,6 +32,11 @@ def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = No
     return packing.pack(_documents(spark, root), _vocabulary("byte_bpe_50k.json", tokenizers))
 
 
+def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by links of at least 85% common four-word shingles."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, root), width=4, percent=85)
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of equal texts and the document of each that stays."""
     return exact_dedup.exact_copies(_documents(spark, root))
