@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalens.llm import byte_bpe, exact_dedup, language, near_duplicates, packing, sharding
+from catalens.llm import byte_bpe, exact_dedup, language, language_model, near_duplicates, packing, repeats, sharding
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -37,6 +37,16 @@ def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(_documents(spark, root), width=4, percent=85)
 
 
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probabilities of every document under a hierarchical language model and under unigrams."""
+    return language_model.score_documents(_documents(spark, root))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of documents that also stand in other documents."""
+    return repeats.repeated_passages(_documents(spark, root))
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of equal texts and the document of each that stays."""
     return exact_dedup.exact_copies(_documents(spark, root))
