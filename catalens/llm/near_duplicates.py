@@ -3,9 +3,10 @@
 Two sets with a Jaccard similarity of at least t differ in at most a known
 number d of shingles, which follows from their sizes. Sets are therefore dealt
 into size bands, and within a band the range of shingle hashes is cut into more
-than d slices: two linked sets agree entirely in at least one slice. Sets that
-share a slice of a band fall into one tile, and tiles that overlap form a
-cluster of candidates; a text without near-duplicates shares no slice.
+than d slices: two linked sets agree entirely in all slices but d. A set that
+shares fewer slices than that with all others has no near-duplicate and is left
+out. Sets of a band that share a slice fall into one tile, and tiles that
+overlap form a cluster of candidates.
 
 Within a cluster, hashed bitmap signatures bound each overlap from above by bit
 counts, and only pairs within the bound have their sorted arrays intersected.
@@ -50,18 +51,19 @@ def size_bands(size: int, percent: int) -> list[tuple[int, int, int]]:
         past = max(low + 1, low * 3 // 2)
         d = differing(past - 1, percent)
         if d and size <= 100 * (past - 1) // percent:
-            found.append((low, d + 1 + -(-d // 32), d))
+            found.append((low, d + 2 + d // 8, d))
         low = past
     return found
 
 
-def slice_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A 64-bit key for each slice of the set, equal only for equal slices of the same band.
+def slice_keys(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """For each band, how many slices the set must share to have a link, and a 64-bit key for each slice.
 
-    Slices without shingles are left out while those with shingles outnumber
-    the possible differences; else they count as well, so no link is lost.
+    Keys are equal only for equal slices of the same band. Slices without
+    shingles are left out while those with shingles outnumber the possible
+    differences; else they count as well, so no link is lost.
     """
-    keys = []
+    found = []
     spread = mixed(shingles)
     for band, slices, most in size_bands(len(shingles), percent):
         bounds = (np.arange(slices, dtype=np.float64) * (2.0**64 / slices)).astype(np.uint64)
@@ -69,26 +71,45 @@ def slice_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         filled = np.flatnonzero(np.diff(np.append(first, len(shingles))))
         sums = np.zeros(slices, np.uint64)
         sums[filled] = np.add.reduceat(spread, first[filled])
-        own = mixed(sums + mixed(np.arange(slices, dtype=np.uint64) + np.uint64(band << 32)))
-        keys.append(own[filled] if len(filled) > most else own)
-    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+        keys = mixed(sums + mixed(np.arange(slices, dtype=np.uint64) + np.uint64(band << 32))).view(np.int64)
+        found.append((len(filled) - most, keys[filled]) if len(filled) > most else (1, keys))
+    return found
+
+
+def _offsets(parts: list) -> pa.Array:
+    return pa.array(np.concatenate(([0], np.cumsum([len(x) for x in parts]))), pa.int32())
 
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, slices = [], [], []
+            sizes, digests, bands = [], [], []
             for shingles in shingle_sets(batch["text"], width):
                 sizes.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-                slices.append(slice_keys(shingles, percent))
-            at = np.concatenate(([0], np.cumsum([len(x) for x in slices])))
-            flat = pa.array(np.concatenate(slices) if slices else np.zeros(0, np.int64))
+                bands.append(slice_keys(shingles, percent))
+            every = [band for own in bands for band in own]
+            flat = np.concatenate([keys for _, keys in every]) if every else np.zeros(0, np.int64)
+            keys = pa.ListArray.from_arrays(_offsets([keys for _, keys in every]), pa.array(flat))
+            needed = pa.array([needed for needed, _ in every], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(pa.array(at, pa.int32()), flat)],
-                ["doc_id", "n_shingles", "digest", "slices"])
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.ListArray.from_arrays(_offsets(bands), pa.StructArray.from_arrays([needed, keys], ["needed", "keys"]))],
+                ["doc_id", "n_shingles", "digest", "bands"])
 
-    return docs.mapInArrow(profile, "doc_id long, n_shingles long, digest binary, slices array<long>")
+    return docs.mapInArrow(profile, "doc_id long, n_shingles long, digest binary, bands array<struct<needed int, keys array<long>>>")
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Links (src, dst) that hold together all sets which may have a near-duplicate."""
+    slices = profiles.select("doc_id", F.posexplode("bands").alias("band", "_x")).select(
+        "doc_id", "band", "_x.needed", F.explode("_x.keys").alias("slice"))
+    tile = Window.partitionBy("slice").orderBy("doc_id")
+    company = F.lag("doc_id").over(tile).isNotNull() | F.lead("doc_id").over(tile).isNotNull()
+    shared = materialize(slices.withColumn("_company", company).where("_company").drop("_company"), "shared-slices")
+    enough = shared.groupBy("doc_id", "band").agg(F.count(F.lit(1)).alias("_n"), F.first("needed").alias("_needed")).where("_n >= _needed")
+    first = F.first("doc_id").over(tile)
+    return shared.join(enough, ["doc_id", "band"], "left_semi").select(F.col("doc_id").alias("src"), first.alias("dst")).where("src != dst")
 
 
 def links_among(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -158,10 +179,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, te
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     profiles = materialize(_profiles(docs, width, percent), "shingles")
-    first = F.first("doc_id").over(Window.partitionBy("slice").orderBy("doc_id"))
-    sharing = profiles.select("doc_id", F.explode("slices").alias("slice")).select("doc_id", first.alias("first"))
-    clusters = connected_components(sharing.where("first != doc_id").select(F.col("doc_id").alias("src"), F.col("first").alias("dst")))
-
+    clusters = connected_components(_candidates(profiles))
     some = profiles.where("n_shingles > 0").select("doc_id", "n_shingles", "digest")
     sets = materialize(some.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
     members = sets.join(clusters, F.col("rep") == F.col("node")).select(F.col("rep").alias("doc_id"), "component", "n_shingles")

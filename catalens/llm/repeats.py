@@ -54,7 +54,7 @@ def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["doc_id", "start", "end", "digest"])
 
 
-def repeated_passages(docs: DataFrame, least_bytes: int = 120, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def repeated_passages(docs: DataFrame, least_bytes: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per passage that also stands in another document.
 
     Returns doc_id, start and end (byte offsets in the UTF-8 text, end
