@@ -28,11 +28,11 @@ from catalens.llm.words import split_words
 from catalens.session import materialize
 
 #: Context restaurants: classes of the preceding word by its last letters, and 0 for the start of a text.
-CONTEXTS = 64
+CONTEXTS = 48
 #: The end of a text as a word; no word holds a blank.
 END = " "
 #: Bytes of text that are scored together.
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 28_000_000
 #: Up to so many customers, table numbers are drawn from their exact distribution.
 EXACT = 100
 
@@ -50,21 +50,40 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return np.append(vocabulary, END), codes, contexts, starts
 
 
+def _lists(table_rows: np.ndarray, rows: int, values: np.ndarray) -> pa.Array:
+    """``values`` as one list for each row, from the sorted row numbers of the values."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(table_rows, np.arange(rows + 1)).astype(np.int32)), pa.array(values))
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vocabulary, codes, contexts, _ = _tokens(batch["text"])
         pairs, n = np.unique(codes * CONTEXTS + contexts, return_counts=True)
+        used, rows = np.unique(pairs // CONTEXTS, return_inverse=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(vocabulary, pa.string()).take(pa.array(pairs // CONTEXTS)), pa.array((pairs % CONTEXTS).astype(np.int32)), pa.array(n)],
+            [pa.array(vocabulary, pa.string()).take(pa.array(used)), _lists(rows, len(used), (pairs % CONTEXTS).astype(np.int8)), _lists(rows, len(used), n)],
             ["word", "context", "n"])
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if (table := _whole(batches)) is None:
+        return
+    words = table["word"].combine_chunks().dictionary_encode()
+    lists = table["context"].combine_chunks()
+    word = np.repeat(words.indices.to_numpy().astype(np.int64), pc.list_value_length(lists).to_numpy())
+    pairs, at = np.unique(word * CONTEXTS + lists.flatten().to_numpy(), return_inverse=True)
+    n = np.bincount(at, weights=table["n"].combine_chunks().flatten().to_numpy()).astype(np.int64)
+    rows, size = pairs // CONTEXTS, len(words.dictionary)
+    yield from pa.table({
+        "word": words.dictionary, "total": pa.array(np.bincount(rows, weights=n, minlength=size).astype(np.int64)),
+        "context": _lists(rows, size, (pairs % CONTEXTS).astype(np.int32)), "n": _lists(rows, size, n),
+    }).to_batches(max_chunksize=20_000)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """word, total, and its contexts with their counts, over all texts (column ``text``)."""
-    pairs = texts.mapInArrow(_counted, "word string, context int, n long").groupBy("word", "context").agg(F.sum("n").alias("n"))
-    return pairs.groupBy("word").agg(
-        F.sum("n").alias("total"), F.sort_array(F.collect_list(F.struct("context", "n"))).alias("seen")
-    ).select("word", "total", "seen.context", "seen.n")
+    parts = texts.mapInArrow(_counted, "word string, context array<byte>, n array<long>").repartition("word").sortWithinPartitions("word")
+    return parts.mapInArrow(_merged, "word string, total long, context array<int>, n array<long>")
 
 
 def _log_stirling(discount: float) -> np.ndarray:
@@ -155,7 +174,7 @@ def train(texts: DataFrame) -> tuple[DataFrame, Seating]:
     The totals (a few numbers for each context) start from one table per dish
     and are drawn once more before the final sweeps.
     """
-    words = materialize(count_words(texts).repartition("word").sortWithinPartitions("word"), "word-counts")
+    words = materialize(count_words(texts), "word-counts")
     per_context = words.select(F.explode(F.arrays_zip("context", "n")).alias("x")).groupBy("x.context").agg(
         F.sum("x.n").alias("customers"), F.count(F.lit(1)).alias("dishes"),
         F.count_if(F.col("x.n") == 1).alias("once"), F.count_if(F.col("x.n") == 2).alias("twice")).collect()
@@ -204,9 +223,11 @@ def score(docs: DataFrame, model: DataFrame, seating: Seating, total_bytes: int)
     unseen = seating.unseen()
 
     def words_of(rows: pa.Table) -> pa.Table:
-        words = split_words(rows["text"].combine_chunks())[0].dictionary
-        words = pa.concat_arrays([words, pa.array([END], words.type)])
-        return pa.table({"block": pa.array(np.full(len(words), rows["block"][0].as_py(), np.int32)), "word": words})
+        names, codes, contexts, _ = _tokens(rows["text"].combine_chunks())
+        pairs = np.unique(codes * CONTEXTS + contexts)
+        met = np.zeros(len(names), np.int64)
+        np.bitwise_or.at(met, pairs // CONTEXTS, np.int64(1) << (pairs % CONTEXTS))
+        return pa.table({"block": pa.array(np.full(len(names), rows["block"][0].as_py(), np.int32)), "word": pa.array(names, pa.string()), "met": pa.array(met)})
 
     def scored(rows: pa.Table, known: pa.Table) -> pa.Table:
         names, codes, contexts, starts = _tokens(rows["text"].combine_chunks())
@@ -233,7 +254,11 @@ def score(docs: DataFrame, model: DataFrame, seating: Seating, total_bytes: int)
             "base_score": pa.array(add(plain[codes])), "score": pa.array(add(np.log10(chance))),
         })
 
-    known = dealt.groupBy("block").applyInArrow(words_of, "block int, word string").join(model, "word")
+    # Of a word's contexts, a block gets those in which it meets the word there.
+    known = dealt.groupBy("block").applyInArrow(words_of, "block int, word string, met long").join(model, "word").select(
+        "block", "word", "total", "parent",
+        F.expr("filter(context, c -> shiftright(met, c) & 1 = 1)").alias("context"),
+        F.expr("filter(own, (x, i) -> shiftright(met, context[i]) & 1 = 1)").alias("own"))
     return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         scored, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
