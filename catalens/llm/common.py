@@ -52,3 +52,19 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     return rows.join(few, key).unionByName(
         rows.join(F.broadcast(groups.where(hot).select(key)), key, "left_anti").join(groups.where(~hot), key)
     )
+
+
+def rows_perhaps_among(rows: DataFrame, keys: DataFrame, key: str, total: int, most_bits: int = 26) -> DataFrame:
+    """Rows whose ``key`` may be among ``keys``; none that is gets lost, and few others stay.
+
+    ``keys`` set bits in a table of at most 2**most_bits bits, a million 64-bit
+    words, which is small enough to broadcast; so wide rows that a join would
+    drop need not be shuffled for it.
+    """
+    bits = min(most_bits, max(12, (8 * total).bit_length()))
+    place = F.xxhash64(F.lit("among"), key).bitwiseAND(F.lit((1 << bits) - 1))
+    marks = keys.select(place.alias("_at")).groupBy(F.shiftright("_at", 6).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(_at & 63 as int))")).alias("_marks"))
+    placed = rows.withColumn("_at", place)
+    kept = placed.join(F.broadcast(marks), F.shiftright("_at", 6) == F.col("_word"))
+    return kept.where(F.expr("shiftright(_marks, cast(_at & 63 as int)) & 1") == 1).select(*rows.columns)

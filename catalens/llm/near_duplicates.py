@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalens.llm.common import join_groups
+from catalens.llm.common import join_groups, rows_perhaps_among
 from catalens.llm.words import mixed, shingle_sets
 from catalens.operators.graph import connected_components
 from catalens.session import materialize
@@ -185,7 +185,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, te
     members = sets.join(clusters, F.col("rep") == F.col("node")).select(F.col("rep").alias("doc_id"), "component", "n_shingles")
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")).where("component_size > 1")
     members = materialize(members.join(sizes, "component"), "candidates")
-    linked = connected_components(_verified(members, docs, width, percent))
+    texts = rows_perhaps_among(docs, members, "doc_id", profiles.count())
+    linked = connected_components(_verified(members, texts, width, percent))
 
     groups = sets.drop("n_shingles").join(linked.select(F.col("node").alias("rep"), "component"), "rep", "left").select(
         "digest", "copies", F.coalesce("component", "rep").alias("component_id"))
