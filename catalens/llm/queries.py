@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalens.llm import byte_bpe, exact_dedup, language, language_model, near_duplicates, packing, repeats, sharding
+from catalens.llm import byte_bpe, exact_dedup, language, language_model, near_duplicates, packing, private_data, repeats, sharding, vectors
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +47,16 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return repeats.repeated_passages(_documents(spark, root))
 
 
+def private_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts, places and a digest of the places."""
+    return private_data.report(_documents(spark, root))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings grouped by links of cosine 0.95 or more."""
+    return vectors.similar_vectors(spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet"))
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of equal texts and the document of each that stays."""
     return exact_dedup.exact_copies(_documents(spark, root))
