@@ -59,7 +59,7 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 80, text: str = "text"
 
     Returns doc_id, start and end (byte offsets in the UTF-8 text, end
     exclusive), first_doc_id (the smallest doc_id that holds any chunk of it)
-    and kept (it is the passage's first document, where the text can stay).
+    and kept (this is that document, where the text can stay).
     Passages under ``least_bytes`` are left alone, as short phrases recur by
     chance. Chunks at a passage's edges differ with the surroundings, so up to
     about a hundred bytes at either side may be missing. Null and empty texts
@@ -76,7 +76,7 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 80, text: str = "text"
     passages = (
         repeated.withColumn("_apart", apart).withColumn("_passage", F.sum("_apart").over(in_text))
         .groupBy("doc_id", "_passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"), F.max("first_doc_id").alias("_latest"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"))
     )
     return passages.where(F.col("end") - F.col("start") >= least_bytes).select(
-        "doc_id", "start", "end", "first_doc_id", (F.col("_latest") == F.col("doc_id")).alias("kept"))
+        "doc_id", "start", "end", "first_doc_id", (F.col("first_doc_id") == F.col("doc_id")).alias("kept"))
