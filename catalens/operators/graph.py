@@ -15,6 +15,8 @@ edges point at it); adaptive execution splits that skewed partition.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,7 +133,6 @@ def similar_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 2e-5,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """PageRank of every node of the directed graph (distinct links, no self edges).
 
@@ -155,7 +156,7 @@ def similar_pagerank(
     history = Rounds(spark, "pagerank-ranks")
     ranks = history.write(state.withColumn("pr", F.lit(1.0 / n)), 0)
     dangling = ranks.where(F.col("out") == 0).agg(F.sum("pr")).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         incoming = (
             weighted.join(ranks.select(F.col("node").alias("src"), "pr"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -183,48 +184,27 @@ def similar_pagerank(
     return ranks.select(F.col("node").alias("asin"), F.col("pr").alias("pagerank"))
 
 
-def similar_hop_distance(edges: DataFrame, source: str, max_rounds: int = 100000) -> DataFrame:
+def similar_hop_distance(edges: DataFrame, source: str) -> DataFrame:
     """Fewest directed hops from ``source`` to every node it reaches (itself at 0).
 
-    Breadth-first search that advances two levels per round: from the nodes
-    at distance h, one hop gives the new nodes at h + 1, and the two-hop links
-    (a record lists at most a handful of neighbours, so there are at most a
-    few dozen per node) give the new nodes at h + 2. Every node at distance
-    h + 2 is two hops from one at h, so nothing is missed, and halving the
-    rounds halves the jobs the search needs.
+    Breadth-first search, one hop a round: each round reads the links and the
+    nodes found in the round before, and the search ends when a round finds
+    no new node.
     """
     spark = edges.sparkSession
-    store = Rounds(spark, "hops-links")
-    links = store.write(directed_links(edges), 0)
-    first = links.select("src", F.col("dst").alias("mid"))
-    second = links.select(F.col("src").alias("mid"), "dst")
-    two_hops = store.write(first.join(second, "mid").select("src", "dst").distinct(), 1)
+    links = Rounds(spark, "hops-links").write(directed_links(edges), 0)
     reached = Rounds(spark, "hops-reached")
     frontier = reached.write(spark.createDataFrame([(source, 0)], "asin string, hops int"), 0)
-    for round_no in range(1, max_rounds + 1):
-        level = 2 * (round_no - 1)
-        known = reached.all().select("asin")
+    while not frontier.isEmpty():
+        hops = frontier.first()["hops"] + 1
         sources = frontier.select(F.col("asin").alias("src"))
-        near = (
-            links.join(sources, "src").select(F.col("dst").alias("asin")).distinct().join(known, "asin", "left_anti")
-        )
-        far = (
-            two_hops.join(sources, "src")
-            .select(F.col("dst").alias("asin"))
-            .distinct()
-            .join(known, "asin", "left_anti")
-            .join(near, "asin", "left_anti")
-        )
-        found = reached.write(
-            near.withColumn("hops", F.lit(level + 1)).unionByName(far.withColumn("hops", F.lit(level + 2))), round_no
-        )
-        frontier = found.where(F.col("hops") == level + 2).select("asin", "hops")
-        if frontier.isEmpty():
-            break
+        near = links.join(sources, "src").select(F.col("dst").alias("asin")).distinct()
+        new = near.join(reached.all().select("asin"), "asin", "left_anti").withColumn("hops", F.lit(hops))
+        frontier = reached.write(new, hops)
     return reached.all().select("asin", F.col("hops").cast("int").alias("hops"))
 
 
-def better_selling_closure(edges: DataFrame, products: DataFrame, max_rounds: int = 64) -> DataFrame:
+def better_selling_closure(edges: DataFrame, products: DataFrame) -> DataFrame:
     """For every ranked product, all products reachable by steps to strictly better ranks.
 
     A step follows a link from a ranked product to a ranked product with a
@@ -245,7 +225,7 @@ def better_selling_closure(edges: DataFrame, products: DataFrame, max_rounds: in
     delta = found.write(
         steps.select(F.col("src").alias("asin"), F.col("dst").alias("reached"), F.col("dst_rank").alias("rank")), 0
     )
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         known = found.all().select("asin", "reached", "rank")
         left = delta.select("asin", F.col("reached").alias("mid"))
         right = known.select(F.col("asin").alias("mid"), "reached", "rank")
@@ -259,8 +239,6 @@ def better_selling_closure(edges: DataFrame, products: DataFrame, max_rounds: in
         delta = found.write(extended, round_no)
         if delta.isEmpty():
             break
-    else:
-        raise RuntimeError(f"closure did not settle in {max_rounds} rounds")
     pairs = found.all()
     return pairs.groupBy("asin").agg(
         F.count(F.lit(1)).alias("reachable"),
