@@ -75,10 +75,10 @@ EXAMPLE = [
     "  categories: 1",
     "   |Books[1]|Drama[2]",
     "  reviews: total: 7  downloaded: 3  avg rating: 4.5",
-    "    2002-5-13  cutomer: A1  rating: 5  votes:   3  helpful:   2",
+    "    2002-5-17  cutomer: A1  rating: 5  votes:   4  helpful:   2",
     "    2004-13-40  cutomer:  A2  rating: 4  votes:   9  helpful:   7",
     "    2004-13-40  cutomer:  A2  rating: 4  votes:   9  helpful:   7",
-    "    2003-1-2   cutomer: A4  rating: 1  votes:   6  help",
+    "    2003-1-9   cutomer: A4  rating: 1  votes:   7  help",
     "",
     "Id:   2",
     "ASIN: B000000022",
@@ -133,7 +133,7 @@ def test_example_reviews_edges_and_quarantine(spark):
     reviews = sorted((r.asin, r.review_seq, str(r.review_date), r.customer_id, r.rating)
                      for r in dump.dump_reviews(parsed).collect())
     assert reviews == [
-        ("0000000011", 1, "2002-05-13", "A1", 5),
+        ("0000000011", 1, "2002-05-17", "A1", 5),
         ("0000000011", 2, "None", "A2", 4),
         ("0000000011", 3, "None", "A2", 4),
         ("B000000022", 1, "2001-01-01", "A7", 5),
