@@ -46,7 +46,10 @@ def combinations(window: int) -> np.ndarray:
 
 
 def repeat_counts(histogram: np.ndarray, combos: np.ndarray, steps: int = 400) -> np.ndarray:
-    """Non-negative least squares by multiplicative updates: repeats whose pieces come closest to the histogram."""
+    """Non-negative least squares by multiplicative updates: repeats whose pieces come closest to the histogram.
+
+    A length weighs as much as it holds, as long pieces are the hardest to place later.
+    """
     def used(x: np.ndarray) -> np.ndarray:
         total = sum(np.bincount(combos[:, k], weights=x, minlength=len(histogram)) for k in range(combos.shape[1]))
         total[0] = 0
@@ -55,10 +58,11 @@ def repeat_counts(histogram: np.ndarray, combos: np.ndarray, steps: int = 400) -
     def gathered(h: np.ndarray) -> np.ndarray:
         return np.where(combos > 0, h[combos], 0.0).sum(1)
 
-    wanted = gathered(histogram.astype(float))
-    x = wanted / combos.shape[1] / 2 + 1e-9
+    weight = np.arange(len(histogram)) / (len(histogram) - 1)
+    wanted = gathered(weight * histogram)
+    x = gathered(histogram.astype(float)) / combos.shape[1] / 2 + 1e-9
     for _ in range(steps):
-        x *= wanted / np.maximum(gathered(used(x)), 1e-12)
+        x *= wanted / np.maximum(gathered(weight * used(x)), 1e-12)
     return x
 
 
@@ -77,7 +81,7 @@ def plan(histogram: np.ndarray, window: int) -> list[tuple[tuple[int, ...], int]
     combos = combinations(window)
     if len(combos) and left.any():
         repeats = repeat_counts(left, combos)
-        for k in np.argsort(-repeats, kind="stable"):
+        for k in np.argsort(-combos.max(1), kind="stable"):
             lengths = tuple(int(n) for n in combos[k] if n)
             take(lengths, min(int(repeats[k]), possible(lengths)))
     while len(some := np.flatnonzero(left)):
