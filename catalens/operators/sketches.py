@@ -1,58 +1,27 @@
-"""One-pass frequency summaries.
-
-:func:`frequent_reviewers_approx` finds heavy reviewers with a Misra-Gries
-summary: each partition keeps at most ``counters`` candidates while it streams
-its rows (Arrow batches counted with pandas), and the per-partition summaries
-are merged by summing. The estimate of a customer's count is never above the
-truth and at most ``T / (counters + 1)`` below it, where T is the number of
-counted reviews, whatever the skew or the split of the input.
-"""
+"""One-pass frequency summaries."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalens.operators.common import unique_reviews
 
-SUMMARY_SCHEMA = "customer_id string, est long, rows long"
-
-
-def _misra_gries(counters: int):
-    def summarize(batches):
-        held = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch["customer_id"].value_counts()
-            held = held.add(counts, fill_value=0).astype("int64")
-            if len(held) > counters:
-                cut = held.nlargest(counters + 1).iloc[-1]
-                held = held[held > cut] - cut
-        out = pd.DataFrame({"customer_id": held.index.astype(str), "est": held.values.astype("int64")})
-        out["rows"] = 0
-        yield out
-        yield pd.DataFrame({"customer_id": [None], "est": [0], "rows": [rows]})
-
-    return summarize
-
 
 def frequent_reviewers_approx(reviews: DataFrame, support: float = 0.005, error: float = 0.0005) -> DataFrame:
     """Customers who wrote at least ``support`` of all reviews with a customer.
 
-    Every such customer is reported; none below ``support - 2 * error`` is;
-    ``est_reviews`` is within ``error * T`` of the true count.
+    A frequent-items sketch of bounded size counts them in one pass. With T
+    reviews its estimates are never below the true count and at most ``error``
+    * T above it, so every such customer is reported and none below
+    (``support`` - ``error``) * T is.
     """
-    counters = math.ceil(1.0 / error)
+    tracked = math.ceil(3.5 / error)
     base = unique_reviews(reviews.where(F.col("customer_id").isNotNull()), ["customer_id"])
-    summaries = base.select("customer_id").mapInPandas(_misra_gries(counters), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("customer_id").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    scored = merged.withColumn("total", total).where(F.col("customer_id").isNotNull())
-    threshold = F.lit(support) * F.col("total") - F.col("total") / F.lit(counters + 1)
-    return scored.where(F.col("est") >= threshold).select(
-        "customer_id", F.col("est").cast("bigint").alias("est_reviews")
+    most = min(tracked, int(1 / support) + 50)
+    summary = base.agg(F.expr(f"approx_top_k(customer_id, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return summary.select("total", F.inline("top")).where(F.col("count") >= F.lit(support) * F.col("total")).select(
+        F.col("item").alias("customer_id"), F.col("count").cast("bigint").alias("est_reviews")
     )
