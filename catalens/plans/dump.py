@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalens.operators.products import PRODUCT_COLUMNS
-from catalens.session import work_dir
+from catalens.session import staged, work_dir
 from catalens.sources import dump, render, tables
 
 
@@ -54,23 +54,21 @@ def load_parsed_tables(parsed: DataFrame, out_dir: str) -> DataFrame:
     also after a stop part-way, leaves the same tables with no row twice.
     """
     spark = parsed.sparkSession
-    staged = f"{out_dir}/_parsed_lines"
-    parsed.write.mode("overwrite").parquet(staged)
-    lines = spark.read.parquet(staged)
-    derived = {
-        "products": dump.dump_products(lines),
-        "reviews": dump.dump_reviews(lines),
-        "similar_edges": dump.dump_similar_edges(lines),
-        "quarantine": dump.dump_malformed_lines(lines),
-    }
     counts = []
-    for name in LOADED_TABLES:
-        df = derived[name]
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        written = spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
-        counts.append(written.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        ))
+    with staged(parsed, "parsed-lines") as lines:
+        derived = {
+            "products": dump.dump_products(lines),
+            "reviews": dump.dump_reviews(lines),
+            "similar_edges": dump.dump_similar_edges(lines),
+            "quarantine": dump.dump_malformed_lines(lines),
+        }
+        for name in LOADED_TABLES:
+            df = derived[name]
+            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            written = spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
+            counts.append(written.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("table_name"), "row_count"
+            ))
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

@@ -148,3 +148,27 @@ def test_example_reviews_edges_and_quarantine(spark):
     assert record.category_paths == ["|Books[1]|Drama[2]"]
     assert record.similar == ["B000000022", "0000000033", "0999999999"]
     assert [r.rating for r in record.reviews] == [5, 4, 4]
+
+
+def test_same_named_files_in_two_folders(spark):
+    folder = tempfile.mkdtemp(prefix="catalens-dump-test-")
+    for name in ("a", "b"):
+        os.mkdir(os.path.join(folder, name))
+        _write(os.path.join(folder, name), "dump.txt", EXAMPLE, "\n")
+    lines = dump.read_dump_files(spark, f"{folder}/*").collect()
+    assert len({r.file_name for r in lines}) == 2
+    for file_name in {r.file_name for r in lines}:
+        assert sorted((r.line_no, r.value) for r in lines if r.file_name == file_name) == [(i + 1, v) for i, v in enumerate(EXAMPLE)]
+
+
+def test_a_repeated_product_counts_once(spark):
+    # made-up dump: the second record of the product replaces the first, with its own review and neighbour
+    text = [
+        "Id: 1", "ASIN: X", "title: old", "similar: 1 A", "2001-1-1 cutomer: C1 rating: 5 votes: 1 helpful: 1", "",
+        "Id: 2", "", "Id: 1", "ASIN: X", "title: new", "similar: 1 B", "2002-2-2 cutomer: C2 rating: 3 votes: 1 helpful: 0",
+    ]
+    lines = spark.createDataFrame([("d.txt", i + 1, v) for i, v in enumerate(text)], "file_name string, line_no bigint, value string")
+    products, reviews, edges = dump.catalogue_tables(dump.parsed_lines(lines, block_lines=4))
+    assert [(r.asin, r.title) for r in products.collect()] == [("X", "new")]
+    assert [(r.asin, r.customer_id) for r in reviews.collect()] == [("X", "C2")]
+    assert [(r.asin, r.similar_asin) for r in edges.collect()] == [("X", "B")]
