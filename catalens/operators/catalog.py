@@ -154,3 +154,29 @@ def review_sample_by_group(
         .select("product_group", "review_id", "asin", "rating", "helpful")
     )
 
+
+
+def title_editions(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Listings of one title (editions, formats) with their pooled reviews and the one that sells best.
+
+    Titles are the same if they are equal in lower case with every run of white
+    space read as one blank. Titles with a single listing are left out.
+    """
+    per_product = unique_reviews(reviews, ["asin", "rating"]).groupBy("asin").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("stars")
+    )
+    key = F.trim(F.regexp_replace(F.lower("title"), r"(?U)\s+", " "))
+    listed = products.withColumn("title_key", key).where(F.col("title_key") != "")
+    best = F.min(F.when(is_ranked("salesrank"), F.struct("salesrank", "product_id", "asin")))
+    return (
+        listed.join(per_product, "asin", "left")
+        .groupBy("title_key")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count_distinct("product_group").alias("product_groups"),
+            best["asin"].alias("best_asin"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("review_count"),
+            F.try_divide(F.sum("stars"), F.sum("rated")).alias("mean_rating"),
+        )
+        .where(F.col("listings") > 1)
+    )

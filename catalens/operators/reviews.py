@@ -3,7 +3,7 @@
 Rows that share a review_id are copies of one review (re-deliveries) and
 count once; different review_ids with equal content are separate reviews.
 Aggregates therefore de-duplicate on review_id before grouping, while the
-top-k operators rank first and remove copies from the small ranked result.
+top-k operators remove copies before they rank.
 
 Dates are listed as text (``yyyy-M-d``); :func:`catalens.functions.listed_date`
 reads them, and text that is not a calendar date gives no date.

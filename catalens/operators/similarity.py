@@ -153,3 +153,28 @@ def cross_group_similar_share(edges: DataFrame, products: DataFrame) -> DataFram
         F.count(F.when(F.col("product_group") == F.col("dst_group"), 1)).alias("same_group_edges"),
     )
     return per_group.withColumn("share", F.col("same_group_edges").cast("double") / F.col("edges"))
+
+
+def similar_link_support(edges: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For every listed neighbour, how many reviewers of the product also reviewed the neighbour.
+
+    Each link meets the reviewers of its own product only, so the joined rows
+    follow the number of reviews times the few links a product lists.
+    """
+    links = edges.where(F.col("asin") != F.col("similar_asin")).select("asin", "similar_asin").distinct()
+    reviewed = reviews.where(F.col("customer_id").isNotNull()).select("asin", "customer_id").distinct()
+    shared = (
+        links.join(reviewed, "asin")
+        .join(reviewed.withColumnRenamed("asin", "similar_asin"), ["similar_asin", "customer_id"])
+        .groupBy("asin", "similar_asin")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    sizes = reviewed.groupBy("asin").agg(F.count(F.lit(1)).alias("n"))
+    supported = links.join(sizes, "asin", "left").join(shared, ["asin", "similar_asin"], "left")
+    return supported.select(
+        "asin",
+        "similar_asin",
+        F.coalesce("n", F.lit(0)).alias("reviewers"),
+        F.coalesce("shared", F.lit(0)).alias("shared_reviewers"),
+        (F.coalesce("shared", F.lit(0)) / F.col("n")).alias("share"),
+    )

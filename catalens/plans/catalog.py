@@ -83,3 +83,18 @@ def approx_distinct_reviewers_by_group(spark: SparkSession, root: str) -> DataFr
 
 def review_sample_by_group(spark: SparkSession, root: str, fraction: float = 0.01) -> DataFrame:
     return ops.review_sample_by_group(tables.products(spark, root), tables.reviews(spark, root), fraction)
+
+
+def title_editions(spark: SparkSession, root: str) -> DataFrame:
+    return ops.title_editions(tables.products(spark, root), tables.reviews(spark, root))
+
+
+TITLE_EDITIONS_SQL = rf"""
+SELECT title_key, count(*) AS listings, count(DISTINCT product_group) AS product_groups,
+       arg_min(asin, (salesrank, product_id)) FILTER (WHERE salesrank IS NOT NULL AND salesrank <> -1) AS best_asin,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS review_count, sum(stars) / sum(rated) AS mean_rating
+FROM (SELECT *, trim(regexp_replace(lower(title), '[\s\x0B\x85\p{{Z}}]+', ' ', 'g')) AS title_key FROM products) p
+LEFT JOIN (SELECT asin AS reviewed, count(*) AS n, count(rating) AS rated, sum(rating) AS stars
+           FROM {UNIQUE_REVIEWS} r GROUP BY asin) ON asin = reviewed
+WHERE title_key <> '' GROUP BY title_key HAVING count(*) > 1
+"""

@@ -128,3 +128,18 @@ SELECT s.product_group, count(*) AS edges,
 FROM {UNIQUE_EDGES} e JOIN products s ON e.asin = s.asin JOIN products n ON e.similar_asin = n.asin
 WHERE s.product_group IS NOT NULL AND n.product_group IS NOT NULL GROUP BY s.product_group
 """
+
+
+def similar_link_support(spark: SparkSession, root: str) -> DataFrame:
+    return ops.similar_link_support(tables.similar_edges(spark, root), tables.reviews(spark, root))
+
+
+SIMILAR_LINK_SUPPORT_SQL = """
+WITH reviewed AS (SELECT DISTINCT asin, customer_id FROM reviews WHERE customer_id IS NOT NULL)
+SELECT l.asin, l.similar_asin, count(a.customer_id) AS reviewers, count(b.customer_id) AS shared_reviewers,
+       count(b.customer_id) / nullif(count(a.customer_id), 0) AS share
+FROM (SELECT DISTINCT asin, similar_asin FROM similar_edges WHERE asin <> similar_asin) l
+LEFT JOIN reviewed a ON a.asin = l.asin
+LEFT JOIN reviewed b ON b.asin = l.similar_asin AND b.customer_id = a.customer_id
+GROUP BY l.asin, l.similar_asin
+"""

@@ -34,6 +34,12 @@ STATEMENTS = {
           SELECT *, CAST(row_number() OVER (ORDER BY helpful DESC, review_id) AS INT) AS position
           FROM (SELECT DISTINCT {_REVIEW_COLUMNS} FROM reviews WHERE asin = :asin AND rating = 5)
         ) WHERE position <= :k""",
+    # (a) the most helpful reviews of a product with fewer stars
+    "top_helpful_low": f"""
+        SELECT position, {_REVIEW_COLUMNS} FROM (
+          SELECT *, CAST(row_number() OVER (ORDER BY helpful DESC, review_id) AS INT) AS position
+          FROM (SELECT DISTINCT {_REVIEW_COLUMNS} FROM reviews WHERE asin = :asin AND rating < 5)
+        ) WHERE position <= :k""",
     # (a) as one job: the most helpful high and low band reviews side by side
     "review_highlights": f"""
         SELECT band, position, review_id, review_date, customer_id, rating, helpful FROM (
@@ -70,6 +76,7 @@ STATEMENTS = {
 
 DEFAULT_K = {
     "top_helpful_high": 5,
+    "top_helpful_low": 5,
     "review_highlights": 5,
     "best_sellers_in_group": 10,
     "top_rated_in_group": 10,

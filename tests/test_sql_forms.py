@@ -36,6 +36,8 @@ CASES = {
     "review_bursts": (reviews.review_bursts, reviews.REVIEW_BURSTS_SQL),
     "late_reviews": (reviews.late_reviews, reviews.LATE_REVIEWS_SQL),
     "running_mean_rating": (reviews.running_mean_rating, reviews.RUNNING_MEAN_RATING_SQL),
+    "title_editions": (catalog.title_editions, catalog.TITLE_EDITIONS_SQL),
+    "similar_link_support": (similarity.similar_link_support, similarity.SIMILAR_LINK_SUPPORT_SQL),
     "product_lookup": (products.product_lookup, products.PRODUCT_LOOKUP_SQL),
     "ranked_products": (products.ranked_products, products.RANKED_PRODUCTS_SQL),
     "products_in_group_exact": (products.products_in_group_exact, products.PRODUCTS_IN_GROUP_EXACT_SQL),

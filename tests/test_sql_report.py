@@ -11,6 +11,7 @@ from tests.conftest import data_dir
 
 TWINS = {
     "top_helpful_high": lambda spark, root, asin, group: reviews.top_helpful_high(spark, root, asin),
+    "top_helpful_low": lambda spark, root, asin, group: reviews.top_helpful_low(spark, root, asin),
     "review_highlights": lambda spark, root, asin, group: reviews.review_highlights(spark, root, asin),
     "better_selling_similar": lambda spark, root, asin, group: similarity.better_selling_similar(spark, root, asin),
     "mean_rating_by_year": lambda spark, root, asin, group: reviews.mean_rating_by_year(spark, root, asin),
