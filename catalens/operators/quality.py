@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from catalens.functions import listed_date
+from catalens.schemas import REVIEWS
 
 PROBLEMS = (
     "bad_date",
@@ -52,6 +54,11 @@ def flag_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return joined.withColumn("problems", problems).drop("repeated", "unknown")
 
 
+def review_quarantine(flagged: DataFrame) -> DataFrame:
+    """One row per (review row, problem); repeated rows repeat their problems."""
+    return flagged.select("review_id", "asin", F.explode("problems").alias("problem"))
+
+
 def split_reviews(reviews: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows with their original columns, quarantine of (review_id, asin, problem))."""
     flagged = flag_reviews(reviews, products)
@@ -59,10 +66,22 @@ def split_reviews(reviews: DataFrame, products: DataFrame) -> tuple[DataFrame, D
     return clean, review_quarantine(flagged)
 
 
-def review_quarantine(flagged: DataFrame) -> DataFrame:
-    return flagged.select("review_id", "asin", F.explode("problems").alias("problem"))
+def write_checked(reviews: DataFrame, products: DataFrame, out_dir: str) -> None:
+    """Check all reviews in one pass and write them to the new folder ``out_dir``, clean rows in a partition of their own."""
+    flagged = flag_reviews(reviews, products).withColumn("clean", F.size("problems") == 0)
+    flagged.write.partitionBy("clean").parquet(out_dir)
 
 
-def review_validation(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per (review row, problem); repeated rows repeat their problems."""
-    return review_quarantine(flag_reviews(reviews, products))
+def _checked(spark: SparkSession, out_dir: str, clean: bool) -> DataFrame:
+    schema = StructType([*REVIEWS, StructField("problems", ArrayType(StringType())), StructField("clean", BooleanType())])
+    return spark.read.schema(schema).parquet(out_dir).where(F.col("clean") == clean)
+
+
+def clean_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows without problems that :func:`write_checked` passed on."""
+    return _checked(spark, out_dir, True).drop("problems", "clean")
+
+
+def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The problems that :func:`write_checked` found."""
+    return review_quarantine(_checked(spark, out_dir, False))

@@ -184,7 +184,10 @@ _PRODUCTS = r"""
 )
 """
 
-DUMP_PRODUCTS_SQL = _LINES + _PRODUCTS + "SELECT * FROM prod"
+#: The parsed records as ``prod``, to be followed by a statement over them.
+PRODUCTS_CTE = _LINES + _PRODUCTS
+
+DUMP_PRODUCTS_SQL = PRODUCTS_CTE + "SELECT * FROM prod"
 
 DUMP_REVIEW_SUMMARY_SQL = _LINES + _PRODUCTS + r"""
 , hdr AS (

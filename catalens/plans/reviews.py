@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from catalens.operators import quality, sketches
 from catalens.operators import reviews as ops
 from catalens.plans.sqlparts import UNIQUE_REVIEWS, listed_date
+from catalens.session import work_dir
 from catalens.sources import tables
 
 EXAMPLE_ASIN = "5108772807"  # the sample catalogue's most reviewed product
@@ -267,8 +268,15 @@ def frequent_reviewers_approx(spark: SparkSession, root: str) -> DataFrame:
     return sketches.frequent_reviewers_approx(tables.reviews(spark, root))
 
 
-def review_validation(spark: SparkSession, root: str) -> DataFrame:
-    return quality.review_validation(tables.reviews(spark, root), tables.products(spark, root))
+def review_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write every review to ``out_dir``, clean ones apart, and return the problems of the others.
+
+    ``out_dir`` must be new; :func:`catalens.operators.quality.clean_reviews`
+    reads the clean rows from it, unchanged.
+    """
+    target = out_dir or work_dir(spark, "checked-reviews")
+    quality.write_checked(tables.reviews(spark, root), tables.products(spark, root), target)
+    return quality.quarantined(spark, target)
 
 
 REVIEW_VALIDATION_SQL = f"""

@@ -73,4 +73,5 @@ TABLES = {
     "reviews": REVIEWS,
     "similar_edges": SIMILAR_EDGES,
     "meta_lines": META_LINES,
+    "dump_series": META_LINES,
 }

@@ -30,3 +30,7 @@ def similar_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def meta_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "meta_lines")
+
+
+def dump_series(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "dump_series")

@@ -17,7 +17,7 @@ os.environ.setdefault("PYSPARK_PYTHON", "python")
 
 from catalens.session import build_session
 
-TABLE_NAMES = ("products", "reviews", "similar_edges", "meta_lines")
+TABLE_NAMES = ("products", "reviews", "similar_edges", "meta_lines", "dump_series")
 
 
 def data_dir(name: str) -> str:
