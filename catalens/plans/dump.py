@@ -136,7 +136,7 @@ def dump_product_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def render_dump_text(spark: SparkSession, root: str, files: int = 1) -> DataFrame:
+def render_dump_text(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
     """The catalogue tables as dump lines (file_name, line_no, value)."""
     return render.render_dump_lines(
         tables.products(spark, root), tables.reviews(spark, root), tables.similar_edges(spark, root), files

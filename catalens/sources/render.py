@@ -20,6 +20,7 @@ from catalens.operators.common import unique_reviews
 from catalens.operators.similarity import unique_edges
 
 REVIEW_BLOCK = 1 << 16
+FILE_PRODUCTS = 50_000
 HEADER = "# catalogue export"
 
 
@@ -39,16 +40,18 @@ def render_dump_lines(
     products: DataFrame,
     reviews: DataFrame,
     edges: DataFrame,
-    files: int = 1,
+    files: int | None = None,
     file_prefix: str = "catalog-dump-",
 ) -> DataFrame:
     """Lines of a dump holding every product, with neighbours and reviews.
 
     Each file starts with a two-line preamble and a blank line; records are
     separated by blank lines. Neighbours follow similar_seq order and reviews
-    review_id order, with dates as listed. A bare record (no group, rank or
-    rating) renders as its Id and ASIN lines only.
+    review_id order, with dates as listed. Unless ``files`` is given, there is
+    one file for every FILE_PRODUCTS products, so no task places them all.
+    A bare record (no group, rank or rating) renders as its Id and ASIN lines only.
     """
+    files = files or max(1, -(-products.count() // FILE_PRODUCTS))
     file_name = F.format_string(f"{file_prefix}%03d.txt", F.pmod(F.xxhash64("asin"), F.lit(files)))
     bare = F.col("product_group").isNull() & F.col("salesrank").isNull() & F.col("avg_rating").isNull()
 
@@ -133,13 +136,13 @@ def render_dump_lines(
         (F.col("start") + F.col("head_size") + F.col("review_pos") - 1).alias("line_no"),
         review_text.alias("value"),
     )
-    files_used = placed.select("file_name").distinct()
+    files_used = placed.groupBy("file_name").agg(F.count(F.lit(1)).alias("items"))
     preamble_lines = files_used.select(
         "file_name",
         F.explode(
             F.array(
                 F.struct(F.lit(1).alias("line_no"), F.lit(HEADER).alias("value")),
-                F.struct(F.lit(2).alias("line_no"), F.lit("Total items: 0").alias("value")),
+                F.struct(F.lit(2).alias("line_no"), F.concat(F.lit("Total items: "), F.col("items").cast("string")).alias("value")),
                 F.struct(F.lit(3).alias("line_no"), F.lit("").alias("value")),
             )
         ).alias("l"),

@@ -72,6 +72,17 @@ def test_round_trip_reviews_and_edges(spark):
     assert_same_rows(edges.collect(), expected_edges.collect(), "edges")
 
 
+def test_each_file_states_its_number_of_items(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    products = tables.products(spark, root)
+    total = products.count()
+    monkeypatch.setattr(render, "FILE_PRODUCTS", -(-total // 3))
+    lines = render.render_dump_lines(products, tables.reviews(spark, root), tables.similar_edges(spark, root))
+    stated = {r.file_name: int(r.value.split()[-1]) for r in lines.where("line_no = 2").collect()}
+    listed = {r.file_name: r["count"] for r in lines.where("value like 'Id: %'").groupBy("file_name").count().collect()}
+    assert stated == listed and len(stated) == 3 and sum(stated.values()) == total
+
+
 def test_written_text_reads_back(spark):
     root = data_dir("sf0.001")
     lines = plans.render_dump_text(spark, root, files=2)
