@@ -179,12 +179,18 @@ def report(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span of personal data replaced by its kind, such as ``<EMAIL>``; other texts stay as they are."""
-    spans = _per_document(find_spans(docs)).withColumnRenamed("spans", "_spans")
-    piece = F.expr("""
-        transform(sequence(0, size(_spans)), i -> concat(
-            substring(text, cast(if(i = 0, 0, _spans[i - 1].end) as int) + 1,
-                      cast(greatest(0, if(i = size(_spans), length(text), _spans[i].start) - if(i = 0, 0, _spans[i - 1].end)) as int)),
-            if(i = size(_spans), '', concat('<', upper(_spans[i].kind), '>'))))""")
+    """``docs`` with every span of personal data replaced by its kind, such as ``<EMAIL>``; other texts stay as they are.
+
+    Spans that overlap are replaced as one, by the kind of the first.
+    """
+    rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    earlier = Window.partitionBy("doc_id").orderBy("start", rank, "end").rowsBetween(Window.unboundedPreceding, -1)
+    reached = find_spans(docs).withColumn("reached", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    apart = F.when(F.col("start") >= F.col("reached"), F.struct("start", "reached", "kind"))
+    spans = reached.groupBy("doc_id").agg(F.sort_array(F.collect_list(apart)).alias("_spans"), F.max("end").cast("int").alias("_end"))
+    pieces = F.expr("""
+        transform(_spans, s -> concat(
+            substring(text, cast(s.reached as int) + 1, cast(s.start - s.reached as int)), '<', upper(s.kind), '>'))""")
+    hidden = F.concat(F.array_join(pieces, ""), F.expr("substring(text, _end + 1)"))
     joined = docs.join(spans, "doc_id", "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(piece, ""))).select(*docs.columns)
+    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(hidden)).select(*docs.columns)

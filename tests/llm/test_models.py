@@ -73,6 +73,13 @@ def test_personal_data(spark):
     assert {r.doc_id: r.text for r in hidden.collect()} == {0: "write to <EMAIL>, or 10.0.0.256 and <IP>", 1: None}
 
 
+def test_overlapping_personal_data_is_hidden_whole(spark):
+    # All addresses and numbers here are made up for the test.
+    texts = {"jo+15551234567.smith@mail.org": "<EMAIL>", "pay 4539148803436467.jo@mail.org or a@b.cc now": "pay <EMAIL> or <EMAIL> now"}
+    rows = private_data.redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(texts.values()))
+
+
 def test_shards(docs):
     rows = sharding.deal(docs, 16).collect()
     slots = collections.defaultdict(list)
