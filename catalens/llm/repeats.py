@@ -1,82 +1,220 @@
-"""Find passages that repeat across documents by content-defined chunking.
+"""Find passages that repeat across documents, whatever stands around them.
 
-A gear rolling hash over the text's bytes sets the chunk borders, so they
-depend on the last 32 bytes and their near surroundings alone: text inserted
-before a passage shifts its chunks but does not change them. Chunks are
-compared by digest, and neighbouring repeated chunks join to a passage.
+Of all runs of a few dozen bytes (grams), those with the least hash among their
+neighbours are anchors. The choice depends on the near text alone, and every
+stretch of ``least_bytes`` holds an anchor, so two documents that share such a
+stretch share an anchor. Each shared anchor is laid on the first document that
+holds it and widened to both sides as far as the two texts agree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalens.llm.common import join_groups
+from catalens.llm.common import join_groups, rows_perhaps_among
+from catalens.llm.words import mixed
 from catalens.session import materialize
 
-#: One random number for each byte value.
-GEAR = np.random.default_rng(20240229).integers(0, 1 << 32, 256, dtype=np.uint32)
-#: A border needs this many leading zero bits and no other candidate within LEAST bytes before it.
-ZERO_BITS = 4
-LEAST = 16
-
-
-def borders(data: bytes) -> np.ndarray:
-    """Where the chunks of ``data`` begin and end, 0 and its length included."""
-    rolling = GEAR[np.frombuffer(data, np.uint8)]
-    for reach in (1, 2, 4, 8, 16):
-        further = rolling.copy()
-        further[reach:] += rolling[:-reach] << np.uint32(reach)
-        rolling = further
-    found = np.flatnonzero(rolling < np.uint32(1 << (32 - ZERO_BITS))) + 1
-    found = found[np.diff(found, prepend=-LEAST) >= LEAST]
-    return np.unique(np.concatenate(([0], found, [len(data)])))
-
-
-def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, starts, ends, digests = [], [], [], []
-        for key, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            data = (text.as_py() or "").encode()
-            cuts = borders(data)
-            at = cuts.tolist()
-            digests += [blake2b(data[a:b], digest_size=8).digest() for a, b in zip(at, at[1:])]
-            ids.append(np.full(len(cuts) - 1, key, np.int64))
-            starts.append(cuts[:-1])
-            ends.append(cuts[1:])
-        if digests:
-            columns = [np.concatenate(ids), np.concatenate(starts), np.concatenate(ends), np.frombuffer(b"".join(digests), np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["doc_id", "start", "end", "digest"])
+#: One random number for each byte value, and the odd base of the polynomial over them.
+BYTES = np.random.default_rng(20240229).integers(0, 1 << 64, 256, dtype=np.uint64)
+BASE = 0x9E3779B97F4A7C15
+#: An unbroken stretch of letters longer than this is no word, so a passage may end within it.
+LONGEST_WORD = 32
+
+
+def _grams(data: bytes, width: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``width`` bytes, in order of their ends."""
+    power, reach = BYTES[np.frombuffer(data, np.uint8)], 1
+    found, done = None, 0
+    while True:
+        if width & reach:
+            if found is None:
+                found = power
+            else:
+                found = found[reach:] + power[: len(found) - reach] * np.uint64(pow(BASE, done, 1 << 64))
+            done += reach
+        if done == width:
+            return mixed(found)
+        power, reach = power[reach:] + power[:-reach] * np.uint64(pow(BASE, reach, 1 << 64)), 2 * reach
+
+
+def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest of each ``width`` neighbouring values."""
+    reach = 1
+    while 2 * reach <= width:
+        values, reach = pick(values[:-reach], values[reach:]), 2 * reach
+    return pick(values[: len(values) - (width - reach)], values[width - reach :])
+
+
+def anchors(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ends and hashes of the chosen grams: at least one of any ``width`` neighbouring ones."""
+    if len(data) < 2 * width - 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    hashes = _grams(data, width)
+    least = np.pad(_extreme(hashes, width, np.minimum), width - 1)
+    at = np.flatnonzero(_extreme(least, width, np.maximum) == hashes)
+    # Where one gram recurs at short distances, fewer of them do.
+    fresh = np.append(True, hashes[at[1:]] != hashes[at[:-1]])
+    step = (at - at[np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))]) // max(1, width // 2)
+    at = at[fresh | (np.diff(step, prepend=-1) != 0)]
+    return at + width, hashes[at]
+
+
+def _anchored(width: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [anchors((text.as_py() or "").encode(), width) for text in batch["text"]]
+            if found:
+                ids = np.repeat(batch["doc_id"].to_numpy(), [len(ends) for ends, _ in found])
+                ends, hashes = (np.concatenate(x) for x in zip(*found))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ends), pa.array(hashes.view(np.int64))], ["doc_id", "end", "digest"])
+
+    return rows
+
+
+def _surroundings(width: int):
+    """For each place of a text, the bytes from within its edges outwards: to the left (in reverse) and to the right."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for key, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"].to_pylist()):
+                data = text.as_py().encode()
+                for p in places:
+                    start, end = p["start"], p["end"]
+                    found.append({"doc_id": key, **p, "left": data[max(0, start - width - 1) : start + width][::-1], "right": data[end - width : end + width + 1]})
+            if found:
+                yield pa.RecordBatch.from_pylist(found, schema=pa.schema([
+                    ("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
+                    ("source", pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])),
+                    ("left", pa.binary()), ("right", pa.binary())]))
+
+    return rows
+
+
+def _in_word(data: bytes, at: int) -> bool:
+    return at < len(data) and (data[at] >= 128 or data[at : at + 1].isalnum())
+
+
+def agreeing(own: bytes, other: bytes, most: int, reverse: bool) -> int:
+    """How many first bytes are equal, up to ``most``, without a word that is cut off."""
+    low, high = 0, min(len(own), len(other), most)
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if own[:middle] == other[:middle] else (low, middle - 1)
+    if low == most or not (_in_word(own, low) or _in_word(other, low)):
+        return low
+    whole = low
+    while whole and low - whole <= LONGEST_WORD and _in_word(own, whole - 1):
+        whole -= 1
+    if whole and low - whole <= LONGEST_WORD:
+        return whole
+    while low and low - reverse < len(own) and own[low - reverse] & 0xC0 == 0x80:  # not within a character
+        low -= 1
+    return low
+
+
+def _widened(width: int, least_bytes: int):
+    """Both places of each shared passage, as far as the texts agree."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for r in batch.to_pylist():
+                before = agreeing(r["left"], r["source_left"], 2 * width, True) - width
+                after = agreeing(r["right"], r["source_right"], 2 * width, False) - width
+                start, end, source = r["start"] - before, r["end"] + after, r["source"]
+                if end - start >= least_bytes:
+                    shift = r["start"] - source["start"]
+                    found += [(r["doc_id"], start, end, source["doc_id"]), (source["doc_id"], start - shift, end - shift, source["doc_id"])]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["doc_id", "start", "end", "first_doc_id"])
+
+    return rows
+
+
+def parts(doc_id: int, places: list[tuple[int, int, int]], least_kept: int) -> list[tuple[int, int, int]]:
+    """Cut overlapping places (start, end, first_doc_id) of a text into what earlier documents hold and what it holds first."""
+    copied: list[list[int]] = []
+    for start, end, first in sorted(p for p in places if p[2] != doc_id):
+        if copied and start <= copied[-1][1]:
+            copied[-1][1:] = max(end, copied[-1][1]), min(first, copied[-1][2])
+        else:
+            copied.append([start, end, first])
+    found, reached, k = [tuple(c) for c in copied], 0, 0
+    own: list[list[int]] = []
+    for start, end, _ in sorted(p for p in places if p[2] == doc_id):
+        if own and start <= own[-1][1]:
+            own[-1][1] = max(end, own[-1][1])
+        else:
+            own.append([start, end])
+    for start, end in own:
+        reached = start
+        while k and copied[k - 1][1] > start:
+            k -= 1
+        while k < len(copied) and copied[k][0] < end:
+            if copied[k][0] - reached >= least_kept:
+                found.append((reached, copied[k][0], doc_id))
+            reached = max(reached, copied[k][1])
+            k += 1
+        if end - reached >= least_kept:
+            found.append((reached, end, doc_id))
+    return sorted(found)
+
+
+def _parted(least_kept: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(key, *part, part[2] == key) for key, places in zip(batch["doc_id"].to_pylist(), batch["places"].to_pylist())
+                     for part in parts(key, [(p["start"], p["end"], p["first_doc_id"]) for p in places], least_kept)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["doc_id", "start", "end", "first_doc_id", "kept"])
+
+    return rows
 
 
 def repeated_passages(docs: DataFrame, least_bytes: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per passage that also stands in another document.
 
     Returns doc_id, start and end (byte offsets in the UTF-8 text, end
-    exclusive), first_doc_id (the smallest doc_id that holds any chunk of it)
-    and kept (this is that document, where the text can stay).
-    Passages under ``least_bytes`` are left alone, as short phrases recur by
-    chance. Chunks at a passage's edges differ with the surroundings, so up to
-    about a hundred bytes at either side may be missing. Null and empty texts
-    hold no passage; copies of a document are passages as a whole. ``doc_id``
-    holds distinct integers; other columns of ``docs`` are not read.
+    exclusive), first_doc_id (the smallest doc_id found to hold any of it) and
+    kept (this is that document, where the text can stay). A stretch that
+    stands partly in earlier documents is cut there, so each part stays in the
+    document where it first occurs; parts to keep under half of ``least_bytes``
+    are not listed. Passages shorter than ``least_bytes`` are left alone, as
+    short phrases recur by chance, and so is one whose anchors all lie in a
+    short phrase of a still earlier document. Passages end with whole words.
+    Null and empty texts hold no passage. ``doc_id`` holds distinct integers;
+    other columns of ``docs`` are not read.
     """
+    width = (least_bytes + 1) // 2
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    chunks = materialize(rows.mapInArrow(_chunked, "doc_id long, start long, end long, digest long"), "chunks")
-    groups = chunks.groupBy("digest").agg(
-        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies")).where("first_doc_id < last")
-    repeated = join_groups(chunks, materialize(groups.drop("last"), "repeated-chunks"), "digest", "copies", chunks.count())
-    in_text = Window.partitionBy("doc_id").orderBy("start")
-    apart = F.when(F.lag("end").over(in_text) == F.col("start"), 0).otherwise(1)
-    passages = (
-        repeated.withColumn("_apart", apart).withColumn("_passage", F.sum("_apart").over(in_text))
-        .groupBy("doc_id", "_passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"))
-    )
-    return passages.where(F.col("end") - F.col("start") >= least_bytes).select(
-        "doc_id", "start", "end", "first_doc_id", (F.col("first_doc_id") == F.col("doc_id")).alias("kept"))
+    every = materialize(rows.mapInArrow(_anchored(width), "doc_id long, end long, digest long"), "anchors")
+    total = every.count()
+    groups = materialize(every.groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies")).where("first < last").drop("last"), "shared-anchors")
+    shared = materialize(rows_perhaps_among(every, groups, "digest", total), "perhaps-shared")
+    firsts = shared.withColumnRenamed("doc_id", "first").join(groups, ["digest", "first"]).groupBy("digest", "first", "copies").agg(F.min("end").alias("first_end"))
+    laid = join_groups(shared, materialize(firsts, "first-anchors"), "digest", "copies", total).where("doc_id != first")
+
+    # Anchors that overlap and lie alike on the same document are one place.
+    in_text = Window.partitionBy("doc_id").orderBy("end")
+    laid = laid.withColumn("shift", F.col("end") - F.col("first_end"))
+    joined = (F.lag("first").over(in_text) == F.col("first")) & (F.lag("shift").over(in_text) == F.col("shift")) & (F.col("end") - F.lag("end").over(in_text) <= width)
+    places = laid.withColumn("_apart", F.when(joined, 0).otherwise(1)).withColumn("_place", F.sum("_apart").over(in_text)).groupBy("doc_id", "_place", "first", "shift").agg(
+        (F.min("end") - width).alias("start"), F.max("end").alias("end"))
+    source = F.struct(F.col("first").alias("doc_id"), (F.col("start") - F.col("shift")).alias("start"), (F.col("end") - F.col("shift")).alias("end"))
+    places = materialize(places.select("doc_id", "start", "end", source.alias("source")), "places")
+    sources = places.groupBy("source").agg(F.count(F.lit(1)).alias("copies"))
+    wanted = places.unionByName(sources.select("source.*", "source")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "source")).alias("places"))
+    wanted = materialize(wanted, "places-by-text")
+    around = materialize(rows_perhaps_among(rows, wanted, "doc_id", total).join(wanted, "doc_id").mapInArrow(
+        _surroundings(width), "doc_id long, start long, end long, source struct<doc_id: long, start: long, end: long>, left binary, right binary"), "surroundings")
+    of_source = around.where("doc_id = source.doc_id").select("source", F.col("left").alias("source_left"), F.col("right").alias("source_right")).join(sources, "source")
+    pairs = join_groups(around.where("doc_id != source.doc_id"), materialize(of_source, "sources"), "source", "copies", places.count())
+    whole = pairs.mapInArrow(_widened(width, least_bytes), "doc_id long, start long, end long, first_doc_id long").distinct()
+    listed = whole.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "first_doc_id")).alias("places"))
+    return listed.mapInArrow(_parted(width), "doc_id long, start long, end long, first_doc_id long, kept boolean")

@@ -87,6 +87,33 @@ def test_repeated_passage_is_found_wherever_it_stands(spark):
     assert {r.doc_id for r in found if r.kept} == {0}
 
 
+def test_each_part_of_a_copied_text_stays_once(spark):
+    draw = random.Random(4)
+    prose = lambda n: " ".join("".join(draw.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(n))
+    shared, before, after = prose(40), prose(50), prose(50)
+    copied = f"{before} {shared} {after}"
+    texts = {1: f"{prose(30)} {shared} {prose(30)}", 2: copied, 4: copied}
+    left = {i: bytearray(t.encode()) for i, t in texts.items()}
+    for r in repeats.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
+        assert r.kept == (r.first_doc_id == r.doc_id)
+        if not r.kept:
+            left[r.doc_id][r.start : r.end] = b"#" * (r.end - r.start)
+    assert before in left[2].decode() and after in left[2].decode() and shared in left[1].decode()
+    assert set(left[4].decode()) == {"#"}
+    assert shared not in left[2].decode()
+
+
+def test_every_passage_of_fifty_words_is_found(spark):
+    draw = random.Random(12)
+    prose = lambda n: " ".join("".join(draw.choice("abcdefghijklmnop") for _ in range(draw.randrange(1, 6))) for _ in range(n))
+    planted = [prose(50) for _ in range(400)]
+    texts = {i: f"{prose(20)} {planted[i % 400]} {prose(20)}" for i in range(800)}
+    found = {i: "" for i in texts}
+    for r in repeats.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
+        found[r.doc_id] += texts[r.doc_id][r.start : r.end]
+    assert [i for i in texts if planted[i % 400] not in found[i]] == []
+
+
 def test_similar_vectors(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(40, 16))
