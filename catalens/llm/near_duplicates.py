@@ -179,9 +179,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, te
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     profiles = materialize(_profiles(docs, width, percent), "shingles")
-    clusters = connected_components(_candidates(profiles))
     some = profiles.where("n_shingles > 0").select("doc_id", "n_shingles", "digest")
     sets = materialize(some.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
+    clusters = connected_components(_candidates(profiles.join(sets, F.col("doc_id") == F.col("rep"), "left_semi")))
     members = sets.join(clusters, F.col("rep") == F.col("node")).select(F.col("rep").alias("doc_id"), "component", "n_shingles")
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")).where("component_size > 1")
     members = materialize(members.join(sizes, "component"), "candidates")

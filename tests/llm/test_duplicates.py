@@ -69,6 +69,14 @@ def test_near_duplicates(docs, texts, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), expected[i]) for i, s in enumerate(sets)}
 
 
+def test_copies_are_compared_once(docs, monkeypatch):
+    given, candidates = [], near_duplicates._candidates
+    monkeypatch.setattr(near_duplicates, "_candidates", lambda profiles: given.append(profiles) or candidates(profiles))
+    near_duplicates.near_duplicate_groups(docs, 4, 85)
+    digests = [bytes(r.digest) for r in given[0].select("digest").collect()]
+    assert len(digests) == len(set(digests)) > 20
+
+
 def test_large_clusters_are_compared_in_tiles(docs, monkeypatch):
     whole = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, 4, 85).collect()}
     monkeypatch.setattr(near_duplicates, "TILE", 2)
