@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 from catalens.llm import exact_dedup, language, near_duplicates, packing, private_data
 from catalens.session import materialize
 
+#: Languages that training wants; texts in any other language that the labels teach are dropped.
+LANGUAGES = ("de", "en", "es", "fr")
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose text is in one of the languages learned from the labelled ones."""
+    """Keep documents whose text is in one of LANGUAGES; without labels to learn from, every text with a letter."""
     model = language.train(docs)
-    return language.predict(docs, model).where(F.col("_language.lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.predict(docs, model).where(F.col("_language.lang_pred").isin(*LANGUAGES)).select(*docs.columns)
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

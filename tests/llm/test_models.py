@@ -9,6 +9,7 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from catalens.llm import language, language_model, private_data, sharding
@@ -90,6 +91,14 @@ def test_shards(docs):
     assert max(map(len, slots.values())) < 3 * len(rows) / 16
 
 
+def test_only_wanted_languages_stay(spark, docs):
+    other = spark.createDataFrame([(400 + i, "hvad skal jeg nu gøre på øen " * (i + 1), "da", "web", 0) for i in range(20)], docs.schema)
+    both = docs.unionByName(other)
+    stage = lambda rows: {r.doc_id for r in corpus_pipeline.known_language(spark, rows, "").collect()}
+    assert stage(both) == {*range(240), 303, 304}
+    assert stage(both.withColumn("lang", F.lit(None).cast("string"))) == {*range(240), 303, 304, *range(400, 420)}
+
+
 def test_pipeline_keeps_clean_documents_and_places_them(spark, docs):
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
