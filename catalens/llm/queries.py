@@ -6,7 +6,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalens.llm import byte_bpe, exact_dedup, language, language_model, near_duplicates, packing, private_data, repeats, sharding, vectors
+from catalens.llm import (
+    byte_bpe,
+    divergence,
+    exact_dedup,
+    language,
+    language_model,
+    near_duplicates,
+    packing,
+    prefix_trie,
+    private_data,
+    repeats,
+    sharding,
+    tree_bpe,
+    vectors,
+)
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -65,3 +79,18 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents dealt into 16 shards, and where they would lie with 17."""
     return sharding.deal(_documents(spark, root), 16)
+
+
+def tree_bpe_digests(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document encoded to token ids by halves and decoded again, as digests of both."""
+    return tree_bpe.round_trip_digests(_documents(spark, root), _vocabulary("byte_bpe_50k.json", tokenizers))
+
+
+def shared_beginnings_of_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every beginning of the conversations, how many share it and what storing it once saves."""
+    return prefix_trie.shared_beginnings(spark.read.parquet(f"{root.rstrip('/')}/conversations.parquet"))
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the terms that set each apart."""
+    return divergence.source_divergences(_documents(spark, root))
