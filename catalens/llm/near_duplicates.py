@@ -30,8 +30,9 @@ from catalens.llm.words import mixed, shingle_sets
 from catalens.operators.graph import connected_components
 from catalens.session import materialize
 
-#: Texts of a cluster that are compared in one task; larger clusters are cut.
-TILE = 1000
+#: Shingles of one part of a cluster, some 10 MB of text; two parts are compared in one task, so copies of a
+#: text are only sent for clusters that hold more.
+TILE = 2_000_000
 
 
 def differing(smaller: int, percent: int) -> int:
@@ -119,7 +120,7 @@ def links_among(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     yet in a group, first by size and bitmap bound, then by intersection.
     """
     sizes = np.array([len(x) for x in sets])
-    bits = max(64, 1 << int(2 * sizes.max()).bit_length())
+    bits = max(64, 1 << int(8 * np.median(sizes)).bit_length())
     signs = np.zeros((len(sets), bits // 8), np.uint8)
     for row, shingles in zip(signs, sets):
         marks = np.zeros(bits, np.uint8)
@@ -146,10 +147,10 @@ def links_among(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _verified(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (src, dst) within each cluster of ``members`` (doc_id, component, component_size, n_shingles)."""
+    """Links (src, dst) within each cluster of ``members`` (doc_id, component, component_shingles, n_shingles)."""
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.lit(-math.log(percent / 100))).cast("int")
-    parts = F.ceil(F.col("component_size") / TILE).cast("int")
-    large = F.col("component_size") > TILE
+    parts = F.ceil(F.col("component_shingles") / TILE).cast("int")
+    large = F.col("component_shingles") > TILE
     tiles = (
         members.withColumns({"_parts": parts, "_part": F.pmod(F.xxhash64("doc_id"), parts).cast("int")})
         .withColumn("_band", F.explode(F.when(large, F.array(band, band + 1)).otherwise(F.array(F.lit(0)))))
@@ -183,7 +184,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, te
     sets = materialize(some.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
     clusters = connected_components(_candidates(profiles.join(sets, F.col("doc_id") == F.col("rep"), "left_semi")))
     members = sets.join(clusters, F.col("rep") == F.col("node")).select(F.col("rep").alias("doc_id"), "component", "n_shingles")
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")).where("component_size > 1")
+    sizes = members.groupBy("component").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("n_shingles").alias("component_shingles")).where("_n > 1").drop("_n")
     members = materialize(members.join(sizes, "component"), "candidates")
     texts = rows_perhaps_among(docs, members, "doc_id", profiles.count())
     linked = connected_components(_verified(members, texts, width, percent))

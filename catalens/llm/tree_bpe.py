@@ -108,8 +108,17 @@ def encode_documents(docs: DataFrame, rank_file: str, leaf: int = LEAF, text: st
     whole = coded.groupBy("doc_id", "_text").agg(
         F.sort_array(F.collect_set(F.struct("part", "ids"))).alias("parts"),
         F.count(F.when(F.col("part") == 0, 1)).alias("rows"))
-    rejoined = whole.select("doc_id", joined(F.col("parts.ids")).alias("ids"), "rows").withColumn("_row", F.explode(F.sequence(F.lit(1), "rows")))
-    return docs.where(~long).select("doc_id", encoded("text").alias("ids")).unionByName(rejoined.select("doc_id", "ids"))
+    rows = whole.select("doc_id", "parts", F.explode(F.sequence(F.lit(1), "rows")))
+    return docs.where(~long).select("doc_id", encoded("text").alias("ids")).unionByName(
+        rows.select("doc_id", joined(F.col("parts.ids")).alias("ids")))
+
+
+def _pieces(table: bytes) -> list[bytes]:
+    return codec_for(table, kind=FastCodec).pieces
+
+
+def _text(ids: bytes, pieces: list[bytes]) -> str:
+    return b"".join(map(pieces.__getitem__, memoryview(ids).cast("I"))).decode(errors="replace")
 
 
 def decode(ids: Column, rank_file: str) -> Column:
@@ -118,8 +127,7 @@ def decode(ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("string")
     def text_of(values: pa.Array) -> pa.Array:
-        codec = codec_for(table, kind=FastCodec)
-        return pa.array([codec.decode(x.as_py() or b"").decode(errors="replace") for x in values], pa.string())
+        return pa.array([_text(x.as_py() or b"", _pieces(table)) for x in values], pa.string())
 
     return text_of(ids)
 
@@ -131,14 +139,16 @@ def round_trip_digests(docs: DataFrame, rank_file: str, leaf: int = LEAF, text:
     and decoded_sha256 (of the decoded text in UTF-8), one row per row of
     ``docs``; a null or empty text has no tokens.
     """
-    @F.arrow_udf("string")
-    def digest(values: pa.Array) -> pa.Array:
-        listed = (",".join(map(str, np.frombuffer(x.as_py(), "<u4").tolist())) for x in values)
-        return pa.array([hashlib.sha256(x.encode()).hexdigest() for x in listed], pa.string())
-
-    return encode_documents(docs, rank_file, leaf, text, doc_id).select(
-        "doc_id",
-        F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), rank_file), 256).alias("decoded_sha256"),
-    )
+    table = packed(read_ranks(rank_file))
+
+    @F.arrow_udf("struct<n_tokens long, ids_sha256 string, decoded_sha256 string>")
+    def digests(values: pa.Array) -> pa.Array:
+        pieces, rows = _pieces(table), []
+        for ids in (x.as_py() for x in values):
+            listed = ",".join(map(str, memoryview(ids).cast("I")))
+            rows.append((len(ids) // 4, hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(_text(ids, pieces).encode()).hexdigest()))
+        columns = zip(*rows) if rows else [()] * 3
+        kinds = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
+
+    return encode_documents(docs, rank_file, leaf, text, doc_id).select("doc_id", digests("ids").alias("_x")).select("doc_id", "_x.*")

@@ -79,7 +79,7 @@ def test_copies_are_compared_once(docs, monkeypatch):
 
 def test_large_clusters_are_compared_in_tiles(docs, monkeypatch):
     whole = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, 4, 85).collect()}
-    monkeypatch.setattr(near_duplicates, "TILE", 2)
+    monkeypatch.setattr(near_duplicates, "TILE", 700)
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, 4, 85).collect()} == whole
 
 
