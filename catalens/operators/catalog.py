@@ -180,3 +180,25 @@ def title_editions(products: DataFrame, reviews: DataFrame) -> DataFrame:
         )
         .where(F.col("listings") > 1)
     )
+
+
+def category_tree_totals(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Products, reviews and mean rating at every node of the category tree.
+
+    A node is a beginning of a category path that ends with a whole
+    ``|name[id]`` segment. A product belongs once to each node of its paths, so
+    a parent is not the plain sum of its children. Reviews are summed up per
+    product before they meet the nodes. Returns node, depth, products,
+    review_count and mean_rating (null without reviews).
+    """
+    segments = F.split(F.expr("substring(path, 2)"), r"\|")
+    nodes = F.transform(F.sequence(F.lit(1), F.size("segments")), lambda n: F.concat(F.lit("|"), F.array_join(F.slice("segments", 1, n), "|")))
+    paths = products.select("asin", F.explode("category_paths").alias("path")).where(F.col("path").startswith("|"))
+    placed = paths.withColumn("segments", segments).select("asin", F.posexplode(nodes).alias("depth", "node")).distinct()
+    rated = unique_reviews(reviews, ["asin", "rating"]).groupBy("asin").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("stars"))
+    return placed.join(rated, "asin", "left").groupBy("node", (F.col("depth") + 1).cast("int").alias("depth")).agg(
+        F.count(F.lit(1)).alias("products"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("review_count"),
+        F.try_divide(F.sum("stars"), F.sum("rated")).alias("mean_rating"),
+    )

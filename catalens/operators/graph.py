@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalens.functions import is_ranked
@@ -149,6 +149,8 @@ def similar_pagerank(
     state = nodes.join(out, "node", "left").select("node", F.coalesce("out", F.lit(0)).alias("out"))
     spark = edges.sparkSession
     n = state.count()
+    if not n:
+        return state.select(F.col("node").alias("asin"), F.lit(0.0).alias("pagerank"))
     weighted = Rounds(spark, "pagerank-links").write(
         links.join(out, links["src"] == out["node"]).select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")),
         0,
@@ -265,3 +267,31 @@ def similar_components_by_group(products: DataFrame, edges: DataFrame) -> DataFr
     )
     components = similar_components(grouped.select("asin"), inside)
     return components.join(grouped, "asin").select("asin", "product_group", "component", "component_size")
+
+
+def similar_core_numbers(products: DataFrame, edges: DataFrame) -> DataFrame:
+    """The core number of every product: the greatest k for which it lies in a part of the graph where all have k neighbours.
+
+    Links count in either direction, once. Every node starts with its number of
+    neighbours and is lowered, round by round, to the greatest h for which h of
+    its neighbours stand at h or more; where nothing changes, these are the core
+    numbers. A node's neighbours are counted by their value, cut off at its own,
+    before they meet, so a product that thousands list is a few rows.
+    """
+    links = directed_links(edges)
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    both = materialize(both, "core-links")
+    values = Rounds(edges.sparkSession, "core-values")
+    current = values.write(both.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("core"), F.lit(True).alias("changed")), 0)
+    downward = Window.partitionBy("node").orderBy(F.desc("value"))
+    for round_no in itertools.count(1):
+        if current.where("changed").isEmpty():
+            break
+        near = both.join(current.select(F.col("node").alias("dst"), F.col("core").alias("near")), "dst")
+        own = near.join(current.select(F.col("node").alias("src"), "core"), "src")
+        counted = own.groupBy(F.col("src").alias("node"), "core", F.least("near", "core").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        reached = counted.withColumn("h", F.least("value", F.sum("n").over(downward))).groupBy("node", "core").agg(F.max("h").alias("h"))
+        current = values.write(reached.select("node", F.col("h").alias("core"), (F.col("h") < F.col("core")).alias("changed")), round_no)
+        values.drop(round_no - 1)
+    return graph_nodes(products, edges).join(current, "node", "left").select(
+        F.col("node").alias("asin"), F.coalesce("core", F.lit(0)).cast("int").alias("core_number"))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalens.functions import is_ranked
+from catalens.operators.common import top_k_per_key
+from catalens.session import materialize
 
 
 def unique_edges(edges: DataFrame) -> DataFrame:
@@ -178,3 +180,40 @@ def similar_link_support(edges: DataFrame, reviews: DataFrame) -> DataFrame:
         F.coalesce("shared", F.lit(0)).alias("shared_reviewers"),
         (F.coalesce("shared", F.lit(0)) / F.col("n")).alias("share"),
     )
+
+
+def co_reviewed_products(edges: DataFrame, reviews: DataFrame, least_shared: int = 3, least_overlap: float = 0.05) -> DataFrame:
+    """Pairs of products with many common reviewers that neither lists as similar.
+
+    Returns asin_a, asin_b (the larger key), shared_reviewers and overlap, the
+    shared part of all reviewers of either. The result is exact.
+
+    Two products that share ``least_shared`` reviewers also share one outside the
+    ``least_shared`` - 1 most active reviewers of each, so only the other
+    reviewers propose pairs and people who review everything make none. Sizes
+    rule out pairs that cannot overlap enough; the shared reviewers of the rest
+    are counted along the smaller product of each pair.
+    """
+    reviewed = materialize(reviews.where("customer_id is not null").select("asin", "customer_id").distinct(), "reviewed")
+    sizes = materialize(reviewed.groupBy("asin").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= least_shared), "reviewers")
+    activity = reviewed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("active"))
+    ranked = reviewed.join(activity, "customer_id").select("asin", F.struct("active", "customer_id").alias("who"))
+    busiest = top_k_per_key(ranked, ["asin"], [F.col("who").desc()], least_shared - 1) if least_shared > 1 else None
+    if busiest is not None:
+        ranked = ranked.join(busiest.groupBy("asin").agg(F.min("who").alias("_least")), "asin").where("who < _least")
+    proposing = materialize(ranked.join(sizes, "asin").select("asin", F.col("who.customer_id").alias("customer_id"), "size"), "proposing-reviewers")
+
+    other = proposing.select("customer_id", F.col("asin").alias("other"), F.col("size").alias("other_size"))
+    ordered = (F.col("size") < F.col("other_size")) | ((F.col("size") == F.col("other_size")) & (F.col("asin") < F.col("other")))
+    pairs = proposing.join(other, "customer_id").where(ordered & (F.col("size") >= least_overlap * F.col("other_size")))
+    pairs = pairs.select("asin", "other", "size", "other_size").distinct()
+    listed = _distinct_links(edges)
+    pairs = pairs.join(listed.select(F.col("src").alias("asin"), F.col("dst").alias("other")), ["asin", "other"], "left_anti")
+    pairs = pairs.join(listed.select(F.col("dst").alias("asin"), F.col("src").alias("other")), ["asin", "other"], "left_anti")
+
+    shared = pairs.join(reviewed, "asin").join(reviewed.withColumnRenamed("asin", "other"), ["other", "customer_id"])
+    counted = shared.groupBy("asin", "other", "size", "other_size").agg(F.count(F.lit(1)).alias("shared_reviewers"))
+    overlap = F.col("shared_reviewers") / (F.col("size") + F.col("other_size") - F.col("shared_reviewers"))
+    return counted.where(F.col("shared_reviewers") >= least_shared).select(
+        F.least("asin", "other").alias("asin_a"), F.greatest("asin", "other").alias("asin_b"), "shared_reviewers", overlap.alias("overlap"),
+    ).where(F.col("overlap") >= least_overlap)

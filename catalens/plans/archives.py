@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from catalens.operators import history, products, reviews, similarity
 from catalens.operators.common import top_k_per_key
 from catalens.plans.dump import PRODUCTS_CTE
+from catalens.plans.sqlparts import listed_date
 from catalens.session import materialize, staged, work_dir
 from catalens.sources import dump, tables
 
@@ -91,3 +92,17 @@ SELECT asin, day AS valid_from, lead(day) OVER (PARTITION BY asin ORDER BY day)
        state.title, state.product_group, state.salesrank, state.reviews_total, state.avg_rating
 FROM begun
 """
+
+
+def product_state_at_review(spark: SparkSession, root: str) -> DataFrame:
+    """For each dated review, the sales rank and declared rating that its product held on the day of the review."""
+    return history.state_at_review(tables.reviews(spark, root), product_history(spark, root))
+
+
+PRODUCT_STATE_AT_REVIEW_SQL = f"""
+SELECT r.review_id, r.asin, r.day AS review_date, h.valid_from AS state_from, h.salesrank, h.avg_rating
+FROM (SELECT DISTINCT review_id, asin, {listed_date('review_date')} AS day FROM reviews) r
+LEFT JOIN ({PRODUCT_HISTORY_SQL}) h
+  ON h.asin = r.asin AND h.valid_from <= r.day AND (h.valid_to IS NULL OR r.day < h.valid_to)
+WHERE r.day IS NOT NULL
+"""

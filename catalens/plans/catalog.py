@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalens.operators import baskets
 from catalens.operators import catalog as ops
 from catalens.plans.sqlparts import UNIQUE_REVIEWS, listed_date
 from catalens.sources import tables
@@ -98,3 +99,40 @@ LEFT JOIN (SELECT asin AS reviewed, count(*) AS n, count(rating) AS rated, sum(r
            FROM {UNIQUE_REVIEWS} r GROUP BY asin) ON asin = reviewed
 WHERE title_key <> '' GROUP BY title_key HAVING count(*) > 1
 """
+
+
+def category_tree_totals(spark: SparkSession, root: str) -> DataFrame:
+    return ops.category_tree_totals(tables.products(spark, root), tables.reviews(spark, root))
+
+
+CATEGORY_TREE_TOTALS_SQL = f"""
+WITH paths AS (SELECT DISTINCT asin, unnest(category_paths) AS path FROM products),
+split AS (SELECT asin, string_split(path[2:], '|') AS segments FROM paths WHERE path LIKE '|%'),
+placed AS (SELECT DISTINCT asin, depth, '|' || array_to_string(segments[1:depth], '|') AS node
+           FROM (SELECT asin, segments, unnest(range(1, len(segments) + 1)) AS depth FROM split)),
+rated AS (SELECT asin, count(*) AS n, sum(rating) AS stars FROM {UNIQUE_REVIEWS} GROUP BY asin)
+SELECT node, CAST(depth AS INT) AS depth, count(*) AS products, CAST(coalesce(sum(n), 0) AS BIGINT) AS review_count, sum(stars) / sum(n) AS mean_rating
+FROM placed LEFT JOIN rated USING (asin) GROUP BY node, depth
+"""
+
+
+def group_buying_rules(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.group_buying_rules(tables.reviews(spark, root), tables.products(spark, root))
+
+
+GROUP_BUYING_RULES_SQL = """
+WITH RECURSIVE bought AS (SELECT DISTINCT customer_id, product_group FROM reviews JOIN products USING (asin)
+                          WHERE customer_id IS NOT NULL AND product_group IS NOT NULL),
+sets AS (
+  SELECT customer_id, [product_group] AS groups FROM bought
+  UNION ALL
+  SELECT s.customer_id, list_append(s.groups, b.product_group) FROM sets s JOIN bought b USING (customer_id) WHERE b.product_group > s.groups[-1]
+), counted AS (
+  SELECT groups, count(*) AS n, count(*) / (SELECT count(DISTINCT customer_id) FROM bought) AS support FROM sets GROUP BY groups
+)
+SELECT a.groups AS antecedent, c.groups[1] AS consequent, b.n AS customers, b.support, b.support / a.support AS confidence,
+       b.support / a.support / c.support AS lift
+FROM counted b JOIN counted a ON len(a.groups) = len(b.groups) - 1 AND list_has_all(b.groups, a.groups)
+JOIN counted c ON len(c.groups) = 1 AND list_contains(b.groups, c.groups[1]) AND NOT list_contains(a.groups, c.groups[1])
+WHERE b.support >= 0.01 AND b.support / a.support >= 0.5
+"""

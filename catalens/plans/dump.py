@@ -174,8 +174,8 @@ _PRODUCTS = r"""
   SELECT file_name, rec AS line_no,
     max(CASE WHEN line_no = rec THEN TRY_CAST(regexp_extract(t, '^Id:\s*(\S*)', 1) AS BIGINT) END) AS product_id,
     arg_min_null(regexp_extract(t, '^ASIN:\s*(\S*)', 1), line_no) FILTER (WHERE kind = 'asin') AS asin,
-    arg_min_null(trim(regexp_extract(t, '^title:(.*)$', 1)), line_no) FILTER (WHERE kind = 'title') AS title,
-    arg_min_null(trim(regexp_extract(t, '^group:(.*)$', 1)), line_no) FILTER (WHERE kind = 'group') AS product_group,
+    arg_min_null(trim(regexp_extract(t, '^title:\s*(.*)$', 1)), line_no) FILTER (WHERE kind = 'title') AS title,
+    arg_min_null(trim(regexp_extract(t, '^group:\s*(.*)$', 1)), line_no) FILTER (WHERE kind = 'group') AS product_group,
     arg_min_null(TRY_CAST(regexp_extract(t, '^salesrank:\s*(\S*)', 1) AS BIGINT), line_no) FILTER (WHERE kind = 'salesrank') AS salesrank,
     arg_min_null(TRY_CAST(regexp_extract(t, 'total:\s*(\S*)', 1) AS INT), line_no) FILTER (WHERE kind = 'reviews') AS reviews_total,
     arg_min_null(TRY_CAST(regexp_extract(t, 'downloaded:\s*(\S*)', 1) AS INT), line_no) FILTER (WHERE kind = 'reviews') AS reviews_downloaded,
@@ -220,7 +220,7 @@ WHERE k.kind = 'review'
 
 DUMP_SIMILAR_EDGES_SQL = _LINES + _PRODUCTS + r"""
 , sim AS (
-  SELECT file_name, rec, arg_min_null(trim(regexp_extract(t, '^similar:(.*)$', 1)), line_no) AS rest
+  SELECT file_name, rec, arg_min_null(trim(regexp_extract(t, '^similar:\s*(.*)$', 1)), line_no) AS rest
   FROM k WHERE kind = 'similar' GROUP BY file_name, rec
 ), tok AS (
   SELECT file_name, rec, list_filter(regexp_split_to_array(rest, '\s+'), lambda x: x <> '') AS toks FROM sim
@@ -262,7 +262,7 @@ WHERE p.salesrank IS DISTINCT FROM l.new_salesrank OR p.avg_rating IS DISTINCT F
 DUMP_RECORDS_SQL = _LINES + _PRODUCTS + rf"""
 , lists AS (
   SELECT file_name, rec,
-    arg_min_null(list_filter(regexp_split_to_array(trim(regexp_extract(t, '^similar:(.*)$', 1)), '\s+'), lambda x: x <> ''),
+    arg_min_null(list_filter(regexp_split_to_array(trim(regexp_extract(t, '^similar:\s*(.*)$', 1)), '\s+'), lambda x: x <> ''),
                  line_no) FILTER (WHERE kind = 'similar') AS sim,
     list(t ORDER BY line_no) FILTER (WHERE kind = 'path') AS paths,
     list(struct_pack(

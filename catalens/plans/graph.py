@@ -90,3 +90,7 @@ labels AS (SELECT node, min(label) AS component FROM reach GROUP BY node)
 SELECT l.node AS asin, n.product_group, l.component, count(*) OVER (PARTITION BY l.component) AS component_size
 FROM labels l JOIN nodes n ON l.node = n.node
 """
+
+
+def similar_core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return ops.similar_core_numbers(tables.products(spark, root), tables.similar_edges(spark, root))

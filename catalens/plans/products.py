@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catalens.operators import products as ops
+from catalens.operators import search
+from catalens.session import work_dir
 from catalens.sources import tables
 
 EXAMPLE_ASIN = "5108772807"
@@ -146,3 +148,35 @@ SELECT category_id, category_name, position, product_id, asin, salesrank FROM (
         WHERE regexp_matches(path, '\\|([^|]*)\\[(\\d+)\\]$'))
 ) WHERE position <= 10
 """
+
+
+TITLE_SEARCHES = ["night garden", "Complete HISTORY of the world", "café", "classic live set", "東京"]
+
+
+def title_search(spark: SparkSession, root: str, searches: list[str] | None = None, k: int = 10, index: str | None = None) -> DataFrame:
+    """The ``k`` best-matching products of each search; without the folder of an index, one is written first."""
+    if index is None:
+        index = work_dir(spark, "title-index")
+        search.write_title_index(tables.products(spark, root), index)
+    return search.search_titles(spark, index, searches or TITLE_SEARCHES, k)
+
+
+TITLE_SEARCH_SQL = r"""
+WITH titles AS (
+  SELECT product_id, asin, words, len(words) AS length
+  FROM (SELECT product_id, asin, regexp_extract_all(lower(title), '[\p{L}\p{M}\p{Nd}]+') AS words FROM products) WHERE len(words) > 0
+), asked AS (
+  SELECT DISTINCT search, unnest(regexp_extract_all(lower(search), '[\p{L}\p{M}\p{Nd}]+')) AS word
+  FROM (VALUES ('night garden'), ('Complete HISTORY of the world'), ('café'), ('classic live set'), ('東京')) v(search)
+), found AS (
+  SELECT search, word, product_id, asin, length, len(list_filter(words, lambda w: w = word)) AS times
+  FROM asked JOIN titles ON list_contains(words, word)
+), scored AS (
+  SELECT search, product_id, asin, sum(ln(1 + (titles_n - n + 0.5) / (n + 0.5)) * 2.2 * times / (times + 0.3 + 0.9 * length / mean_length)) AS score
+  FROM found JOIN (SELECT word, count(DISTINCT product_id) AS n FROM found GROUP BY word) USING (word),
+       (SELECT count(*) AS titles_n, avg(length) AS mean_length FROM titles)
+  GROUP BY search, product_id, asin
+)
+SELECT search, CAST(row_number() OVER w AS INT) AS position, product_id, asin, score FROM scored
+WINDOW w AS (PARTITION BY search ORDER BY round(score, 6) DESC, product_id) QUALIFY row_number() OVER w <= 10
+"""

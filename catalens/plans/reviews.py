@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalens.operators import quality, sketches
+from catalens.operators import quality, sessions, shifts, sketches
 from catalens.operators import reviews as ops
 from catalens.plans.sqlparts import UNIQUE_REVIEWS, listed_date
 from catalens.session import work_dir
@@ -309,3 +309,25 @@ t AS (SELECT asin, count(*) AS n, sum(rating) AS s FROM r GROUP BY asin)
 SELECT customer_id, count(*) AS compared_reviews, avg(rating - (s - rating) / (n - 1)) AS mean_gap
 FROM r JOIN t USING (asin) WHERE customer_id IS NOT NULL AND n >= 2 GROUP BY customer_id
 """
+
+
+def rating_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which the mean rating of a product's reviews shifts, with the means before and after."""
+    return shifts.rating_change_points(tables.reviews(spark, root))
+
+
+def customer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of each customer's reviews with gaps of at most 30 days."""
+    return sessions.customer_sessions(sessions.visits(tables.reviews(spark, root)))
+
+
+CUSTOMER_SESSIONS_SQL = f"""
+WITH visits AS (SELECT * FROM (SELECT DISTINCT review_id, customer_id, asin, rating, {listed_date('review_date')} AS day FROM reviews)
+                WHERE day IS NOT NULL AND customer_id IS NOT NULL),
+begun AS (SELECT *, CASE WHEN day - lag(day) OVER w <= 30 THEN 0 ELSE 1 END AS begins FROM visits
+          WINDOW w AS (PARTITION BY customer_id ORDER BY day, review_id)),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY customer_id ORDER BY day, review_id) AS session FROM begun)
+SELECT customer_id, min(day) AS session_start, max(day) AS session_end, count(*) AS review_count,
+       count(DISTINCT asin) AS products, avg(rating) AS mean_rating
+FROM numbered GROUP BY customer_id, session
+"""

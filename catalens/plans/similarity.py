@@ -143,3 +143,19 @@ LEFT JOIN reviewed a ON a.asin = l.asin
 LEFT JOIN reviewed b ON b.asin = l.similar_asin AND b.customer_id = a.customer_id
 GROUP BY l.asin, l.similar_asin
 """
+
+
+def co_reviewed_products(spark: SparkSession, root: str) -> DataFrame:
+    return ops.co_reviewed_products(tables.similar_edges(spark, root), tables.reviews(spark, root))
+
+
+CO_REVIEWED_PRODUCTS_SQL = """
+WITH reviewed AS (SELECT DISTINCT asin, customer_id FROM reviews WHERE customer_id IS NOT NULL),
+sizes AS (SELECT asin, count(*) AS n FROM reviewed GROUP BY asin),
+shared AS (SELECT a.asin AS asin_a, b.asin AS asin_b, count(*) AS shared_reviewers
+           FROM reviewed a JOIN reviewed b ON a.customer_id = b.customer_id AND a.asin < b.asin GROUP BY ALL)
+SELECT asin_a, asin_b, shared_reviewers, shared_reviewers / (a.n + b.n - shared_reviewers) AS overlap
+FROM shared JOIN sizes a ON a.asin = asin_a JOIN sizes b ON b.asin = asin_b
+WHERE shared_reviewers >= 3 AND shared_reviewers / (a.n + b.n - shared_reviewers) >= 0.05
+  AND NOT EXISTS (FROM similar_edges e WHERE (e.asin = asin_a AND e.similar_asin = asin_b) OR (e.asin = asin_b AND e.similar_asin = asin_a))
+"""

@@ -172,3 +172,14 @@ def test_a_repeated_product_counts_once(spark):
     assert [(r.asin, r.title) for r in products.collect()] == [("X", "new")]
     assert [(r.asin, r.customer_id) for r in reviews.collect()] == [("X", "C2")]
     assert [(r.asin, r.similar_asin) for r in edges.collect()] == [("X", "B")]
+
+
+def test_any_white_space_after_a_label_is_trimmed(spark):
+    # made-up record with tabs and other blanks around its values
+    lines = ["Id: 1", "ASIN:\tA1", "  title:\t Alpha \x0b", "  group:\t\tBook\t", "  salesrank:\t7", "  similar:\t1\tB1 ", "reviews:\ttotal:\t2  downloaded: 1  avg rating:\t4.5\t"]
+    table = spark.createDataFrame([("f", i + 1, v) for i, v in enumerate(lines)], "file_name string, line_no long, value string")
+    parsed = dump.parsed_lines(table)
+    row = dump.dump_products(parsed).first()
+    assert (row.asin, row.title, row.product_group, row.salesrank, row.reviews_total, row.avg_rating) == ("A1", "Alpha", "Book", 7, 2, 4.5)
+    assert dump.dump_review_summary(parsed).first().product_group == "Book"
+    assert [r.similar_asin for r in dump.dump_similar_edges(parsed).collect()] == ["B1"]
