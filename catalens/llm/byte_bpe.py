@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 import json
 import struct
 from pathlib import Path
@@ -24,6 +25,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Encoded pieces that a worker keeps; the cache starts afresh beyond that.
 CACHED_PIECES = 700_000
 
+#: Bytes of a piece from which on a heap of its pairs is faster than a scan for the lowest.
+LONG = 200
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks from a ``.tiktoken`` file (base64 and rank a line), or from a byte-level ``.json`` vocabulary."""
@@ -37,10 +41,39 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {bytes(map(of_char.__getitem__, piece)): rank for piece, rank in model["model"]["vocab"].items() if piece not in special}
 
 
+def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """What :func:`merge_ranked` gives, with the pairs in a heap: for long pieces, in time near their length."""
+    size = len(piece)
+    end, before = list(range(1, size + 1)), list(range(-1, size - 1))  # of the part that starts here; 0 once joined
+    heap: list[tuple[int, int, int]] = []
+
+    def offer(start: int) -> None:
+        middle = end[start]
+        if middle < size and (rank := ranks.get(piece[start : end[middle]])) is not None:
+            heapq.heappush(heap, (rank, start, end[middle]))
+
+    for start in range(size):
+        offer(start)
+    while heap:
+        _, start, past = heapq.heappop(heap)
+        middle = end[start]
+        if not middle or middle >= size or end[middle] != past:
+            continue
+        end[start], end[middle] = past, 0
+        if past < size:
+            before[past] = start
+        offer(start)
+        if before[start] >= 0:
+            offer(before[start])
+    return [ranks[piece[start:past]] for start, past in enumerate(end) if past]
+
+
 def merge_ranked(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of one piece: join the adjacent pair of lowest rank, leftmost first, until none has a rank."""
     if piece in ranks:
         return [ranks[piece]]
+    if len(piece) > LONG:
+        return merge_long(piece, ranks)
     parts = [piece[i : i + 1] for i in range(len(piece))]
     none = len(ranks) + (1 << 40)
     pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
@@ -164,10 +197,17 @@ def round_trip_digests(docs: DataFrame, rank_file: str, text: str = "text", doc_
     document; a null or empty text has no tokens. Other columns of ``docs`` are
     not read.
     """
-    coded = docs.select(F.col(doc_id).alias("doc_id"), encode(F.col(text), rank_file).alias("_ids"))
-    return coded.select(
+    table = packed(read_ranks(rank_file))
+
+    @F.arrow_udf("struct<ids binary, decoded binary>")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        codec = codec_for(table)
+        ids = [codec.encode(x.as_py() or "") for x in texts]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.binary())], ["ids", "decoded"])
+
+    return docs.select(F.col(doc_id).alias("doc_id"), round_trip(text).alias("_x")).select(
         "doc_id",
-        F.expr("octet_length(_ids) div 4").cast("long").alias("n_tokens"),
-        F.sha2("_ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("_ids"), rank_file), 256).alias("decoded_sha256"),
+        F.expr("octet_length(_x.ids) div 4").cast("long").alias("n_tokens"),
+        F.sha2("_x.ids", 256).alias("ids_sha256"),
+        F.sha2("_x.decoded", 256).alias("decoded_sha256"),
     )

@@ -1,10 +1,11 @@
 """Find passages that repeat across documents, whatever stands around them.
 
-Of all runs of a few dozen bytes (grams), those with the least hash among their
-neighbours are anchors. The choice depends on the near text alone, and every
-stretch of ``least_bytes`` holds an anchor, so two documents that share such a
-stretch share an anchor. Each shared anchor is laid on the first document that
-holds it and widened to both sides as far as the two texts agree.
+Texts are cut into chunks where a gear rolling hash peaks. The borders depend on
+the near text alone, so what is inserted elsewhere does not move them, and two
+documents that share a passage share the chunks within it. Every two
+neighbouring chunks have a digest. Each digest that stands in several documents
+is laid on the first one that holds it and widened to both sides as far as the
+two texts agree.
 """
 
 from __future__ import annotations
@@ -21,79 +22,81 @@ from catalens.llm.words import mixed
 from catalens.session import materialize
 
 #: One random number for each byte value, and the odd base of the polynomial over them.
-BYTES = np.random.default_rng(20240229).integers(0, 1 << 64, 256, dtype=np.uint64)
+GEAR = np.random.default_rng(20240229).integers(0, 1 << 64, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
+#: A border's rolling hash is the greatest within this many bytes to both sides, so no chunk is shorter.
+APART = 12
+#: How far a shared chunk is widened to either side: further than from a passage's edge to its first chunk.
+REACH = 128
 #: An unbroken stretch of letters longer than this is no word, so a passage may end within it.
 LONGEST_WORD = 32
 
 
-def _grams(data: bytes, width: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``width`` bytes, in order of their ends."""
-    power, reach = BYTES[np.frombuffer(data, np.uint8)], 1
-    found, done = None, 0
-    while True:
-        if width & reach:
-            if found is None:
-                found = power
-            else:
-                found = found[reach:] + power[: len(found) - reach] * np.uint64(pow(BASE, done, 1 << 64))
-            done += reach
-        if done == width:
-            return mixed(found)
-        power, reach = power[reach:] + power[:-reach] * np.uint64(pow(BASE, reach, 1 << 64)), 2 * reach
-
-
-def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """The least or greatest of each ``width`` neighbouring values."""
+def borders(data: bytes, apart: int = APART) -> np.ndarray:
+    """Where chunks end: after bytes whose gear hash (of the last 16 bytes) is the greatest among their neighbours."""
+    gear = GEAR[np.frombuffer(data, np.uint8)]
+    for reach in (1, 2, 4, 8):
+        gear[reach:] = gear[reach:] + (gear[:-reach] << np.uint64(4 * reach))
+    if len(gear) <= 2 * apart:
+        return np.zeros(0, np.int64)
+    greatest = _greatest(gear, apart)
+    inner = gear[apart:-apart]
+    # Strictly greater than what comes before: a run of one letter has no borders.
+    return np.flatnonzero((inner > greatest[: len(inner)]) & (inner >= greatest[apart + 1 :])) + apart + 1
+
+
+def _greatest(values: np.ndarray, width: int) -> np.ndarray:
+    """The greatest of each ``width`` neighbouring values."""
     reach = 1
     while 2 * reach <= width:
-        values, reach = pick(values[:-reach], values[reach:]), 2 * reach
-    return pick(values[: len(values) - (width - reach)], values[width - reach :])
+        values, reach = np.maximum(values[:-reach], values[reach:]), 2 * reach
+    return np.maximum(values[: len(values) - (width - reach)], values[width - reach :])
 
 
-def anchors(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ends and hashes of the chosen grams: at least one of any ``width`` neighbouring ones."""
-    if len(data) < 2 * width - 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = _grams(data, width)
-    least = np.pad(_extreme(hashes, width, np.minimum), width - 1)
-    at = np.flatnonzero(_extreme(least, width, np.maximum) == hashes)
-    # Where one gram recurs at short distances, fewer of them do.
-    fresh = np.append(True, hashes[at[1:]] != hashes[at[:-1]])
-    step = (at - at[np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))]) // max(1, width // 2)
-    at = at[fresh | (np.diff(step, prepend=-1) != 0)]
-    return at + width, hashes[at]
+_powers: dict[int, np.ndarray] = {}
 
 
-def _anchored(width: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [anchors((text.as_py() or "").encode(), width) for text in batch["text"]]
-            if found:
-                ids = np.repeat(batch["doc_id"].to_numpy(), [len(ends) for ends, _ in found])
-                ends, hashes = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ends), pa.array(hashes.view(np.int64))], ["doc_id", "end", "digest"])
+def _power(base: int, length: int) -> np.ndarray:
+    """base**0, base**1, ... modulo 2**64, kept for the next texts."""
+    if base not in _powers or len(_powers[base]) < length:
+        _powers[base] = np.cumprod(np.append(np.uint64(1), np.full(2 * length, base, np.uint64)))
+    return _powers[base][:length]
 
-    return rows
 
+def chunks(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and digests of every two neighbouring chunks of a text."""
+    cut = borders(data)
+    if len(cut) < 3:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(GEAR[np.frombuffer(data, np.uint8)] * _power(BASE, len(data))))
+    start, end = cut[:-2], cut[2:]
+    return start, end, mixed((sums[end] - sums[start]) * _power(pow(BASE, -1, 1 << 64), len(data))[start])
 
-def _surroundings(width: int):
-    """For each place of a text, the bytes from within its edges outwards: to the left (in reverse) and to the right."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for key, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"].to_pylist()):
-                data = text.as_py().encode()
-                for p in places:
-                    start, end = p["start"], p["end"]
-                    found.append({"doc_id": key, **p, "left": data[max(0, start - width - 1) : start + width][::-1], "right": data[end - width : end + width + 1]})
-            if found:
-                yield pa.RecordBatch.from_pylist(found, schema=pa.schema([
-                    ("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
-                    ("source", pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])),
-                    ("left", pa.binary()), ("right", pa.binary())]))
 
-    return rows
+def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [chunks((text.as_py() or "").encode()) for text in batch["text"]]
+        if found:
+            ids = np.repeat(batch["doc_id"].to_numpy(), [len(ends) for _, ends, _ in found])
+            starts, ends, digests = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(ends), pa.array((ends - starts).astype(np.int32)), pa.array(digests.view(np.int64))], ["doc_id", "end", "length", "digest"])
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each place of a text, the bytes from within its edges outwards: to the left (in reverse) and to the right."""
+    for batch in batches:
+        found = []
+        for key, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"].to_pylist()):
+            data = text.as_py().encode()
+            for p in places:
+                start, end = p["start"], p["end"]
+                found.append({"doc_id": key, **p, "left": data[max(0, start - REACH - 1) : start + APART][::-1], "right": data[end - APART : end + REACH + 1]})
+        if found:
+            yield pa.RecordBatch.from_pylist(found, schema=pa.schema([
+                ("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
+                ("source", pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])),
+                ("left", pa.binary()), ("right", pa.binary())]))
 
 
 def _in_word(data: bytes, at: int) -> bool:
@@ -118,14 +121,14 @@ def agreeing(own: bytes, other: bytes, most: int, reverse: bool) -> int:
     return low
 
 
-def _widened(width: int, least_bytes: int):
+def _widened(least_bytes: int):
     """Both places of each shared passage, as far as the texts agree."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for r in batch.to_pylist():
-                before = agreeing(r["left"], r["source_left"], 2 * width, True) - width
-                after = agreeing(r["right"], r["source_right"], 2 * width, False) - width
+                before = agreeing(r["left"], r["source_left"], APART + REACH, True) - APART
+                after = agreeing(r["right"], r["source_right"], APART + REACH, False) - APART
                 start, end, source = r["start"] - before, r["end"] + after, r["source"]
                 if end - start >= least_bytes:
                     shift = r["start"] - source["start"]
@@ -185,36 +188,35 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 80, text: str = "text"
     stands partly in earlier documents is cut there, so each part stays in the
     document where it first occurs; parts to keep under half of ``least_bytes``
     are not listed. Passages shorter than ``least_bytes`` are left alone, as
-    short phrases recur by chance, and so is one whose anchors all lie in a
+    short phrases recur by chance, and so is one whose chunks all lie in a
     short phrase of a still earlier document. Passages end with whole words.
     Null and empty texts hold no passage. ``doc_id`` holds distinct integers;
     other columns of ``docs`` are not read.
     """
-    width = (least_bytes + 1) // 2
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    every = materialize(rows.mapInArrow(_anchored(width), "doc_id long, end long, digest long"), "anchors")
+    every = materialize(rows.mapInArrow(_chunked, "doc_id long, end long, length int, digest long"), "chunks")
     total = every.count()
     groups = materialize(every.groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies")).where("first < last").drop("last"), "shared-anchors")
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies")).where("first < last").drop("last"), "shared-chunks")
     shared = materialize(rows_perhaps_among(every, groups, "digest", total), "perhaps-shared")
     firsts = shared.withColumnRenamed("doc_id", "first").join(groups, ["digest", "first"]).groupBy("digest", "first", "copies").agg(F.min("end").alias("first_end"))
-    laid = join_groups(shared, materialize(firsts, "first-anchors"), "digest", "copies", total).where("doc_id != first")
+    laid = join_groups(shared, materialize(firsts, "first-chunks"), "digest", "copies", total).where("doc_id != first")
 
-    # Anchors that overlap and lie alike on the same document are one place.
+    # Chunks that follow each other and lie alike on the same document are one place.
     in_text = Window.partitionBy("doc_id").orderBy("end")
     laid = laid.withColumn("shift", F.col("end") - F.col("first_end"))
-    joined = (F.lag("first").over(in_text) == F.col("first")) & (F.lag("shift").over(in_text) == F.col("shift")) & (F.col("end") - F.lag("end").over(in_text) <= width)
+    joined = (F.lag("first").over(in_text) == F.col("first")) & (F.lag("shift").over(in_text) == F.col("shift")) & (F.col("end") - F.col("length") <= F.lag("end").over(in_text))
     places = laid.withColumn("_apart", F.when(joined, 0).otherwise(1)).withColumn("_place", F.sum("_apart").over(in_text)).groupBy("doc_id", "_place", "first", "shift").agg(
-        (F.min("end") - width).alias("start"), F.max("end").alias("end"))
+        F.min(F.col("end") - F.col("length")).alias("start"), F.max("end").alias("end"))
     source = F.struct(F.col("first").alias("doc_id"), (F.col("start") - F.col("shift")).alias("start"), (F.col("end") - F.col("shift")).alias("end"))
     places = materialize(places.select("doc_id", "start", "end", source.alias("source")), "places")
     sources = places.groupBy("source").agg(F.count(F.lit(1)).alias("copies"))
     wanted = places.unionByName(sources.select("source.*", "source")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "source")).alias("places"))
     wanted = materialize(wanted, "places-by-text")
     around = materialize(rows_perhaps_among(rows, wanted, "doc_id", total).join(wanted, "doc_id").mapInArrow(
-        _surroundings(width), "doc_id long, start long, end long, source struct<doc_id: long, start: long, end: long>, left binary, right binary"), "surroundings")
+        _surroundings, "doc_id long, start long, end long, source struct<doc_id: long, start: long, end: long>, left binary, right binary"), "surroundings")
     of_source = around.where("doc_id = source.doc_id").select("source", F.col("left").alias("source_left"), F.col("right").alias("source_right")).join(sources, "source")
     pairs = join_groups(around.where("doc_id != source.doc_id"), materialize(of_source, "sources"), "source", "copies", places.count())
-    whole = pairs.mapInArrow(_widened(width, least_bytes), "doc_id long, start long, end long, first_doc_id long").distinct()
+    whole = pairs.mapInArrow(_widened(least_bytes), "doc_id long, start long, end long, first_doc_id long").distinct()
     listed = whole.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "first_doc_id")).alias("places"))
-    return listed.mapInArrow(_parted(width), "doc_id long, start long, end long, first_doc_id long, kept boolean")
+    return listed.mapInArrow(_parted((least_bytes + 1) // 2), "doc_id long, start long, end long, first_doc_id long, kept boolean")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import struct
+import time
 import zlib
 
 import numpy as np
@@ -44,6 +46,22 @@ def test_round_trip_digests(docs, library):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_a_million_letters_without_a_break(library):
+    text = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    began = time.monotonic()
+    ids = byte_bpe.merge_ranked(text.encode(), byte_bpe.read_ranks(RANK_FILE))
+    assert time.monotonic() - began < 60
+    assert ids == library.encode_ordinary(text)
+
+
+def test_long_pieces_merge_alike():
+    ranks, draw = byte_bpe.read_ranks(RANK_FILE), random.Random(2)
+    for _ in range(300):
+        piece = "".join(draw.choices(draw.sample(["a", "the", "in", "é", "-", "  ", "x"], 3), k=draw.randint(2, 60))).encode()
+        if piece not in ranks:
+            assert byte_bpe.merge_long(piece, ranks) == byte_bpe.merge_ranked(piece, ranks)
+
+
 def test_every_token_is_packed_once(docs, library):
     placed = packing.pack(docs, RANK_FILE, window=64).toPandas()
     for doc_id, own in placed.groupby("doc_id"):
