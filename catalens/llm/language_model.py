@@ -107,6 +107,8 @@ class Seating:
     tables: np.ndarray
     parent_tables: float
     strength: float = 1.0
+    own_mass: np.ndarray = field(default_factory=lambda: np.zeros(CONTEXTS))
+    parent_mass: float = 0.0
     stirling: dict = field(default_factory=dict)
 
     def new_table(self) -> np.ndarray:
@@ -117,6 +119,10 @@ class Seating:
         """The parent's probability of a word it has not served."""
         return (self.strength + self.parent_discount * self.parent_tables) / (self.strength + self.tables.sum()) / (self.vocabulary + 1)
 
+    def back_off(self) -> np.ndarray:
+        """For each context, the probability that it leaves to the parent."""
+        return 1 - self.own_mass
+
     def seat(self, counts: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
         """Draw how many tables ``counts`` customers of one dish take, given a new table's weight for that dish."""
         if discount not in self.stirling:
@@ -211,7 +217,22 @@ def train(texts: DataFrame) -> tuple[DataFrame, Seating]:
             "own": pa.ListArray.from_arrays(lists.offsets, pa.array((own / samples).astype(np.float32))),
         }).to_batches(max_chunksize=20_000)
 
-    return words.mapInArrow(averaged, "word string, total long, parent double, context array<int>, own array<float>"), final
+    model = words.mapInArrow(averaged, "word string, total long, parent double, context array<int>, own array<float>")
+
+    def masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(CONTEXTS + 1)
+        for batch in batches:
+            found[:CONTEXTS] += np.bincount(batch["context"].flatten(), weights=batch["own"].flatten(), minlength=CONTEXTS)
+            found[CONTEXTS] += np.sum(batch["parent"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 1)), pa.array(found)], ["context", "mass"])
+
+    # What the averaged seatings give to known words; the rest of a context's probability is the parent's.
+    for row in model.select("parent", "context", "own").mapInArrow(masses, "context long, mass double").groupBy("context").agg(F.sum("mass").alias("mass")).collect():
+        if row["context"] < CONTEXTS:
+            final.own_mass[row["context"]] = row["mass"]
+        else:
+            final.parent_mass = row["mass"]
+    return model, final
 
 
 def score(docs: DataFrame, model: DataFrame, seating: Seating, total_bytes: int) -> DataFrame:
@@ -219,8 +240,8 @@ def score(docs: DataFrame, model: DataFrame, seating: Seating, total_bytes: int)
     blocks = max(1, -(-total_bytes // BLOCK_BYTES))
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
     trained, vocabulary = int(seating.customers.sum()), seating.vocabulary
-    back_off = seating.new_table() / (seating.strength + seating.customers)
-    unseen = seating.unseen()
+    back_off, unseen = seating.back_off(), seating.unseen()
+    back_off = back_off / (seating.parent_mass + unseen)
 
     def words_of(rows: pa.Table) -> pa.Table:
         names, codes, contexts, _ = _tokens(rows["text"].combine_chunks())

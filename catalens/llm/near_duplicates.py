@@ -180,18 +180,23 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, te
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     profiles = materialize(_profiles(docs, width, percent), "shingles")
+    total = profiles.count()
     some = profiles.where("n_shingles > 0").select("doc_id", "n_shingles", "digest")
     sets = materialize(some.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
-    clusters = connected_components(_candidates(profiles.join(sets, F.col("doc_id") == F.col("rep"), "left_semi")))
+    # Slices are as wide as texts, so most copies are dropped without a shuffle, and the few that are left by their ids.
+    reps = sets.select(F.col("rep").alias("doc_id"))
+    likely = rows_perhaps_among(profiles, reps, "doc_id", total)
+    copies = materialize(likely.select("doc_id").join(reps, "doc_id", "left_anti"), "copies-left")
+    clusters = connected_components(_candidates(likely.join(copies, "doc_id", "left_anti")))
     members = sets.join(clusters, F.col("rep") == F.col("node")).select(F.col("rep").alias("doc_id"), "component", "n_shingles")
     sizes = members.groupBy("component").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("n_shingles").alias("component_shingles")).where("_n > 1").drop("_n")
     members = materialize(members.join(sizes, "component"), "candidates")
-    texts = rows_perhaps_among(docs, members, "doc_id", profiles.count())
+    texts = rows_perhaps_among(docs, members, "doc_id", total)
     linked = connected_components(_verified(members, texts, width, percent))
 
     groups = sets.drop("n_shingles").join(linked.select(F.col("node").alias("rep"), "component"), "rep", "left").select(
         "digest", "copies", F.coalesce("component", "rep").alias("component_id"))
     alone = profiles.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return join_groups(some, materialize(groups, "set-groups"), "digest", "copies", profiles.count()).select(
+    return join_groups(some, materialize(groups, "set-groups"), "digest", "copies", total).select(
         "doc_id", "n_shingles", "component_id").unionByName(alone)

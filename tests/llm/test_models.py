@@ -58,6 +58,16 @@ def test_language_model_beats_unigrams(docs):
     assert held[1] > held[0]
 
 
+def test_probabilities_of_each_context_sum_to_one(docs):
+    model, seating = language_model.train(docs.select("text"))
+    rows = model.collect()
+    parent = (sum(r.parent for r in rows) + seating.unseen()) / (seating.parent_mass + seating.unseen())
+    for context, back_off in enumerate(seating.back_off()):
+        own = sum(x for r in rows for c, x in zip(r.context, r.own) if c == context)
+        assert 0 < back_off <= 1
+        assert own + back_off * parent == pytest.approx(1, abs=1e-6)
+
+
 def test_personal_data(spark):
     # All addresses and numbers here are made up for the test.
     texts = [
