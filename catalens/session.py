@@ -54,9 +54,36 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+#: Folders named within each open :func:`intermediates_removed` block.
+_named: list[list[str]] = []
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
-    return f"{checkpoint_root(spark)}/catalens-{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/catalens-{name}-{uuid.uuid4().hex[:12]}"
+    if _named:
+        _named[-1].append(path)
+    return path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the working folders that jobs made within it.
+
+    What a job in the block returns may read them, so its result must be written
+    inside the block, to a folder named before it.
+    """
+    _named.append([])
+    try:
+        yield
+    finally:
+        for path in _named.pop():
+            _remove(spark, path)
 
 
 def materialize(df, name: str):
@@ -85,5 +112,4 @@ def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _remove(spark, path)

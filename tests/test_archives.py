@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
+from catalens import session
 from catalens.operators import history, quality
 from catalens.plans import archives, products, reviews, similarity
 from catalens.sources import tables
@@ -74,6 +76,15 @@ def test_history_does_not_depend_on_how_dumps_are_loaded(spark, tmp_path):
     assert [(r.valid_from, r.valid_to, r.salesrank) for r in found] == [(day(1), day(3), 5), (day(3), day(5), 6), (day(5), None, 5)]
 
 
+def test_working_folders_are_removed_after_use(spark, tmp_path):
+    kept = session.work_dir(spark, "kept")
+    with session.intermediates_removed(spark):
+        made = session.materialize(spark.range(5), "made")
+        made.write.parquet(kept)
+    assert spark.read.parquet(kept).count() == 5
+    assert not os.path.exists(made.inputFiles()[0].removeprefix("file://"))
+
+
 def test_validation_passes_clean_rows_on(spark, tmp_path):
     root = data_dir("odd")
     problems = reviews.review_validation(spark, root, f"{tmp_path}/checked")
