@@ -54,6 +54,18 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     )
 
 
+def _marked(rows: DataFrame, keys: DataFrame, key: str, total: int, most_bits: int, how: str) -> DataFrame:
+    """``rows`` joined with ``_marks``, the bits that ``keys`` set, and the row's own place ``_at`` among them."""
+    bits = min(most_bits, max(12, (8 * total).bit_length()))
+    place = F.xxhash64(F.lit("among"), key).bitwiseAND(F.lit((1 << bits) - 1))
+    marks = keys.select(place.alias("_at")).groupBy(F.shiftright("_at", 6).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(_at & 63 as int))")).alias("_marks"))
+    return rows.withColumn("_at", place).join(F.broadcast(marks), F.shiftright("_at", 6) == F.col("_word"), how)
+
+
+_MARK = "shiftright(_marks, cast(_at & 63 as int)) & 1"
+
+
 def rows_perhaps_among(rows: DataFrame, keys: DataFrame, key: str, total: int, most_bits: int = 26) -> DataFrame:
     """Rows whose ``key`` may be among ``keys``; none that is gets lost, and few others stay.
 
@@ -61,10 +73,14 @@ def rows_perhaps_among(rows: DataFrame, keys: DataFrame, key: str, total: int, m
     words, which is small enough to broadcast; so wide rows that a join would
     drop need not be shuffled for it.
     """
-    bits = min(most_bits, max(12, (8 * total).bit_length()))
-    place = F.xxhash64(F.lit("among"), key).bitwiseAND(F.lit((1 << bits) - 1))
-    marks = keys.select(place.alias("_at")).groupBy(F.shiftright("_at", 6).alias("_word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(_at & 63 as int))")).alias("_marks"))
-    placed = rows.withColumn("_at", place)
-    kept = placed.join(F.broadcast(marks), F.shiftright("_at", 6) == F.col("_word"))
-    return kept.where(F.expr("shiftright(_marks, cast(_at & 63 as int)) & 1") == 1).select(*rows.columns)
+    return _marked(rows, keys, key, total, most_bits, "inner").where(F.expr(f"{_MARK} = 1")).select(*rows.columns)
+
+
+def join_some(rows: DataFrame, some: DataFrame, key: str, total: int, how: str = "left", most_bits: int = 26) -> DataFrame:
+    """A ``left`` or ``left_anti`` join in which only rows that may have a partner are shuffled; all others pass straight.
+
+    ``some`` is read twice, so it should be written already.
+    """
+    marked = _marked(rows, some, key, total, most_bits, "left").withColumn("_near", F.coalesce(F.expr(f"{_MARK} = 1"), F.lit(False)))
+    near = marked.where("_near").select(*rows.columns).join(some, key, how)
+    return near.unionByName(marked.where("not _near").select(*rows.columns), allowMissingColumns=True)

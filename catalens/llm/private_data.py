@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalens.llm.common import join_some
 from catalens.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -181,16 +182,19 @@ def report(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind, such as ``<EMAIL>``; other texts stay as they are.
 
-    Spans that overlap are replaced as one, by the kind of the first.
+    Spans that overlap are replaced as one, by the kind of the first. Texts
+    without spans are not shuffled. ``docs`` may have any other columns.
     """
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     earlier = Window.partitionBy("doc_id").orderBy("start", rank, "end").rowsBetween(Window.unboundedPreceding, -1)
     reached = find_spans(docs).withColumn("reached", F.coalesce(F.max("end").over(earlier), F.lit(0)))
     apart = F.when(F.col("start") >= F.col("reached"), F.struct("start", "reached", "kind"))
-    spans = reached.groupBy("doc_id").agg(F.sort_array(F.collect_list(apart)).alias("_spans"), F.max("end").cast("int").alias("_end"))
+    spans = materialize(reached.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(apart)).alias("_spans"), F.max("end").cast("int").alias("_end")), "spans-by-text")
     pieces = F.expr("""
         transform(_spans, s -> concat(
-            substring(text, cast(s.reached as int) + 1, cast(s.start - s.reached as int)), '<', upper(s.kind), '>'))""")
-    hidden = F.concat(F.array_join(pieces, ""), F.expr("substring(text, _end + 1)"))
-    joined = docs.join(spans, "doc_id", "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(hidden)).select(*docs.columns)
+            substring(_row.text, cast(s.reached as int) + 1, cast(s.start - s.reached as int)), '<', upper(s.kind), '>'))""")
+    hidden = F.concat(F.array_join(pieces, ""), F.expr("substring(_row.text, _end + 1)"))
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("_row"))
+    text = F.when(F.col("_spans").isNull(), F.col("_row.text")).otherwise(hidden)
+    return join_some(rows, spans, "doc_id", rows.count()).select(F.col("_row").withField("text", text).alias("_row")).select("_row.*")

@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalens.llm import exact_dedup, language, near_duplicates, packing, private_data
-from catalens.session import materialize
+from catalens.llm.common import join_some
+from catalens.session import intermediates_removed, materialize, work_dir
 
 #: Languages that training wants; texts in any other language that the labels teach are dropped.
 LANGUAGES = ("de", "en", "es", "fr")
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    ids = materialize(dropped.select("doc_id"), "dropped")
+    return join_some(docs, ids, "doc_id", docs.count(), "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +45,10 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind in every text."""
-    return private_data.redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    clean = private_data.redact(docs)
+    if "n_chars" not in docs.columns:
+        return clean
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +66,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table; returns the placed token pieces."""
+    """All stages over the documents table; returns the placed token pieces.
+
+    Null, empty and letterless texts go at the first stage; an empty table
+    passes all stages and has no pieces. ``doc_id`` holds distinct integers.
+    """
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        target = work_dir(spark, name.replace(" ", "-"))
+        with intermediates_removed(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(target)
+        docs = spark.read.schema(kept.schema).parquet(target)
     return docs
