@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalens.llm.common import join_groups, rows_perhaps_among
-from catalens.llm.words import mixed, shingle_sets
+from catalens.llm.words import in_slices, mixed, shingle_sets
 from catalens.operators.graph import connected_components
 from catalens.session import materialize
 
@@ -83,7 +83,7 @@ def _offsets(parts: list) -> pa.Array:
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, digests, bands = [], [], []
             for shingles in shingle_sets(batch["text"], width):
                 sizes.append(len(shingles))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalens.llm.common import join_groups, rows_perhaps_among
-from catalens.llm.words import mixed
+from catalens.llm.words import in_slices, mixed
 from catalens.session import materialize
 
 #: One random number for each byte value, and the odd base of the polynomial over them.
@@ -74,7 +74,7 @@ def chunks(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         found = [chunks((text.as_py() or "").encode()) for text in batch["text"]]
         if found:
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(ends) for _, ends, _ in found])

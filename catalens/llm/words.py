@@ -10,6 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work that needs many times the memory of its texts."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of the texts, dictionary-encoded, and where each text's words start (one entry more than texts).
 
