@@ -165,7 +165,8 @@ def _verified(members: DataFrame, docs: DataFrame, width: int, percent: int) ->
         pairs = links_among(sets, percent)
         return pd.DataFrame({"src": [ids[a] for a, _ in pairs], "dst": [ids[b] for _, b in pairs]}, dtype="int64")
 
-    return tiles.join(docs, "doc_id").groupBy("component", "_band", "_low", "_high").applyInPandas(compare, "src long, dst long")
+    # Written first, so that Spark knows their size and sends them to the texts while they are small.
+    return materialize(tiles, "tiles").join(docs, "doc_id").groupBy("component", "_band", "_low", "_high").applyInPandas(compare, "src long, dst long")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
