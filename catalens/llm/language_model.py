@@ -1,7 +1,9 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Each class of preceding words is a restaurant, words are its dishes, and all of
-these restaurants share one parent that serves the whole vocabulary. Customers
+Each preceding word is a restaurant, words are its dishes, and all of these
+restaurants share one parent that serves the whole vocabulary. Preceding words
+too rare to tell much share a restaurant with others of the same ending; the
+larger the corpus, the more words have their own. Customers
 of a context restaurant (the counts) sit at tables, and every table sends one
 customer to the parent. How many tables a dish has is sampled by Gibbs: all
 customers of one dish in one restaurant are seated anew given everyone else.
@@ -14,6 +16,7 @@ not with running text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,10 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalens.llm.words import split_words
-from catalens.session import materialize
+from catalens.session import materialize, staged
 
-#: Context restaurants: classes of the preceding word by its last letters, and 0 for the start of a text.
-CONTEXTS = 48
+#: Restaurants that rare preceding words share by their last letters; number 0 is the start of a text.
+SHARED = 48
+#: A preceding word has its own restaurant if it stands at least sqrt(bytes of text / OWN_BYTES) times. A word takes
+#: two bytes or more with its blank, so at most sqrt(bytes * OWN_BYTES) / 2 words do: 15 million for 100 TB.
+OWN_BYTES = 8
 #: The end of a text as a word; no word holds a blank.
 END = " "
 #: Bytes of text that are scored together.
@@ -37,17 +43,40 @@ BLOCK_BYTES = 28_000_000
 EXACT = 100
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _hashes(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False).view(np.int64)
+
+
+def frequent_words(texts: DataFrame, total_bytes: int) -> np.ndarray:
+    """Sorted hashes of the words that have a restaurant of their own."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, _ = split_words(batch["text"])
+            n = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+            yield pa.RecordBatch.from_arrays([pa.array(_hashes(words.dictionary)), pa.array(n.astype(np.int64))], ["word", "n"])
+
+    least = math.isqrt(total_bytes // OWN_BYTES) + 1
+    found = texts.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return np.sort(found.select("word").toPandas()["word"].to_numpy(np.int64))
+
+
+def _tokens(texts: pa.Array, frequent: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """(vocabulary, word of each token, context of each token, first token of each text), texts ended by END."""
     words, starts = split_words(texts)
-    vocabulary = words.dictionary.to_numpy(zero_copy_only=False).astype(object)
+    vocabulary = words.dictionary
     ends = starts[1:]
     codes = np.insert(words.indices.to_numpy().astype(np.int64), ends, len(vocabulary))
     starts = starts + np.arange(len(starts))
-    last = pd.Series(vocabulary, dtype=object).str[-2:].to_numpy(object)
-    classes = np.append(1 + pd.util.hash_array(last, categorize=True) % np.uint64(CONTEXTS - 1), 0).astype(np.int64)
-    contexts = np.append(0, classes[codes[:-1]]) if len(codes) else codes
-    return np.append(vocabulary, END), codes, contexts, starts
+    endings = pc.utf8_slice_codeunits(vocabulary, start=-2).dictionary_encode()
+    restaurants = (1 + _hashes(endings.dictionary).view(np.uint64) % np.uint64(SHARED - 1)).astype(np.int64)[endings.indices.to_numpy()]
+    if len(frequent):
+        hashes = _hashes(vocabulary)
+        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+        restaurants = np.where(frequent[at] == hashes, SHARED + at, restaurants)
+    restaurants = np.append(restaurants, 0)
+    contexts = np.append(0, restaurants[codes[:-1]]) if len(codes) else codes
+    return pa.concat_arrays([vocabulary, pa.array([END], vocabulary.type)]), codes, contexts, starts
 
 
 def _lists(table_rows: np.ndarray, rows: int, values: np.ndarray) -> pa.Array:
@@ -55,35 +84,35 @@ def _lists(table_rows: np.ndarray, rows: int, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(table_rows, np.arange(rows + 1)).astype(np.int32)), pa.array(values))
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vocabulary, codes, contexts, _ = _tokens(batch["text"])
-        pairs, n = np.unique(codes * CONTEXTS + contexts, return_counts=True)
-        used, rows = np.unique(pairs // CONTEXTS, return_inverse=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(vocabulary, pa.string()).take(pa.array(used)), _lists(rows, len(used), (pairs % CONTEXTS).astype(np.int8)), _lists(rows, len(used), n)],
-            ["word", "context", "n"])
-
-
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if (table := _whole(batches)) is None:
-        return
-    words = table["word"].combine_chunks().dictionary_encode()
-    lists = table["context"].combine_chunks()
-    word = np.repeat(words.indices.to_numpy().astype(np.int64), pc.list_value_length(lists).to_numpy())
-    pairs, at = np.unique(word * CONTEXTS + lists.flatten().to_numpy(), return_inverse=True)
-    n = np.bincount(at, weights=table["n"].combine_chunks().flatten().to_numpy()).astype(np.int64)
-    rows, size = pairs // CONTEXTS, len(words.dictionary)
-    yield from pa.table({
-        "word": words.dictionary, "total": pa.array(np.bincount(rows, weights=n, minlength=size).astype(np.int64)),
-        "context": _lists(rows, size, (pairs % CONTEXTS).astype(np.int32)), "n": _lists(rows, size, n),
-    }).to_batches(max_chunksize=20_000)
+def count_words(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """word, total, and its contexts with their counts, over all texts (column ``text``)."""
+    contexts = SHARED + len(frequent)
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vocabulary, codes, before, _ = _tokens(batch["text"], frequent)
+            pairs, n = np.unique(codes * contexts + before, return_counts=True)
+            used, rows = np.unique(pairs // contexts, return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [vocabulary.take(pa.array(used)), _lists(rows, len(used), (pairs % contexts).astype(np.int32)), _lists(rows, len(used), n.astype(np.int32))],
+                ["word", "context", "n"])
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (table := _whole(batches)) is None:
+            return
+        words = table["word"].combine_chunks().dictionary_encode()
+        lists = table["context"].combine_chunks()
+        word = np.repeat(words.indices.to_numpy().astype(np.int64), pc.list_value_length(lists).to_numpy())
+        pairs, at = np.unique(word * contexts + lists.flatten().to_numpy(), return_inverse=True)
+        n = np.bincount(at, weights=table["n"].combine_chunks().flatten().to_numpy()).astype(np.int64)
+        rows, size = pairs // contexts, len(words.dictionary)
+        yield from pa.table({
+            "word": words.dictionary, "total": pa.array(np.bincount(rows, weights=n, minlength=size).astype(np.int64)),
+            "context": _lists(rows, size, (pairs % contexts).astype(np.int32)), "n": _lists(rows, size, n),
+        }).to_batches(max_chunksize=20_000)
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """word, total, and its contexts with their counts, over all texts (column ``text``)."""
-    parts = texts.mapInArrow(_counted, "word string, context array<byte>, n array<long>").repartition("word").sortWithinPartitions("word")
-    return parts.mapInArrow(_merged, "word string, total long, context array<int>, n array<long>")
+    parts = texts.mapInArrow(counted, "word string, context array<int>, n array<int>").repartition("word").sortWithinPartitions("word")
+    return parts.mapInArrow(merged, "word string, total long, context array<int>, n array<long>")
 
 
 def _log_stirling(discount: float) -> np.ndarray:
@@ -100,6 +129,7 @@ def _log_stirling(discount: float) -> np.ndarray:
 class Seating:
     """What all restaurants share: discounts, strength, and totals of customers and tables."""
 
+    frequent: np.ndarray
     vocabulary: int
     discount: float
     parent_discount: float
@@ -107,7 +137,7 @@ class Seating:
     tables: np.ndarray
     parent_tables: float
     strength: float = 1.0
-    own_mass: np.ndarray = field(default_factory=lambda: np.zeros(CONTEXTS))
+    own_mass: np.ndarray = field(default_factory=lambda: np.zeros(0))
     parent_mass: float = 0.0
     stirling: dict = field(default_factory=dict)
 
@@ -174,33 +204,48 @@ def _pairs(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     return table["n"].combine_chunks().flatten().to_numpy(), lists.flatten().to_numpy().astype(np.int64), word, seed
 
 
+def _bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def train(texts: DataFrame) -> tuple[DataFrame, Seating]:
     """Seat every word of the texts; returns the words' averaged statistics and the shared totals.
 
     The totals (a few numbers for each context) start from one table per dish
     and are drawn once more before the final sweeps.
     """
-    words = materialize(count_words(texts), "word-counts")
-    per_context = words.select(F.explode(F.arrays_zip("context", "n")).alias("x")).groupBy("x.context").agg(
-        F.sum("x.n").alias("customers"), F.count(F.lit(1)).alias("dishes"),
-        F.count_if(F.col("x.n") == 1).alias("once"), F.count_if(F.col("x.n") == 2).alias("twice")).collect()
+    frequent = frequent_words(texts, _bytes(texts))
+    with staged(count_words(texts, frequent), "word-counts") as words:
+        return _seated(words, frequent)
+
+
+def _seated(words: DataFrame, frequent: np.ndarray) -> tuple[DataFrame, Seating]:
+    size = SHARED + len(frequent)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((4, size), np.int64)
+        for batch in batches:
+            contexts, n = batch["context"].flatten().to_numpy(), batch["n"].flatten().to_numpy()
+            found += [np.bincount(contexts, weights=w, minlength=size).astype(np.int64) for w in (n, n > 0, n == 1, n == 2)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), *map(pa.array, found)], ["context", "customers", "dishes", "once", "twice"])
+
+    names = ["customers", "dishes", "once", "twice"]
+    per_context = words.select("context", "n").mapInArrow(summed, "context long, customers long, dishes long, once long, twice long").groupBy(
+        "context").agg(*(F.sum(name).alias(name) for name in names)).toPandas().set_index("context").reindex(range(size), fill_value=0)
     served = words.agg(F.count(F.lit(1)), F.count_if(F.size("n") == 1), F.count_if(F.size("n") == 2)).first()
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    for row in per_context:
-        customers[row["context"]], tables[row["context"]] = row["customers"], row["dishes"]
-    seating = Seating(served[0], _discount(sum(r["once"] for r in per_context), sum(r["twice"] for r in per_context)),
+    customers, tables = per_context["customers"].to_numpy(float), per_context["dishes"].to_numpy(float)
+    seating = Seating(frequent, served[0], _discount(per_context["once"].sum(), per_context["twice"].sum()),
                       _discount(served[1], served[2]), customers, tables, served[0])
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (table := _whole(batches)) is not None:
             counts, contexts, word, seed = _pairs(table)
             for seated, _, heads, _ in seating.sample(counts, contexts, word, len(table), seed, samples=1):
-                n = np.append(np.bincount(contexts, weights=seated, minlength=CONTEXTS), heads.sum())
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 1)), pa.array(n)], ["context", "tables"])
+                n = np.append(np.bincount(contexts, weights=seated, minlength=size), heads.sum())
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 1)), pa.array(n)], ["context", "value"])
 
-    drawn = {r["context"]: r["tables"] for r in words.mapInArrow(totals, "context long, tables double").groupBy("context").agg(F.sum("tables").alias("tables")).collect()}
-    final = Seating(seating.vocabulary, seating.discount, seating.parent_discount, customers,
-                    np.array([drawn.get(k, 0.0) for k in range(CONTEXTS)]), drawn.get(CONTEXTS, 0.0))
+    drawn = _summed(words.mapInArrow(totals, "context long, value double"), size + 1)
+    final = Seating(frequent, seating.vocabulary, seating.discount, seating.parent_discount, customers, drawn[:size], drawn[size])
 
     def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (table := _whole(batches)) is None:
@@ -213,73 +258,93 @@ def train(texts: DataFrame) -> tuple[DataFrame, Seating]:
             samples += 1
         lists = table["context"].combine_chunks()
         yield from pa.table({
-            "word": table["word"], "total": table["total"], "parent": pa.array(parent / samples), "context": lists,
+            "word": table["word"], "total": table["total"], "parent": pa.array((parent / samples).astype(np.float32)), "context": lists,
             "own": pa.ListArray.from_arrays(lists.offsets, pa.array((own / samples).astype(np.float32))),
         }).to_batches(max_chunksize=20_000)
 
-    model = words.mapInArrow(averaged, "word string, total long, parent double, context array<int>, own array<float>")
+    model = materialize(words.mapInArrow(averaged, "word string, total long, parent float, context array<int>, own array<float>"), "word-model")
 
     def masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(CONTEXTS + 1)
+        found = np.zeros(size + 1)
         for batch in batches:
-            found[:CONTEXTS] += np.bincount(batch["context"].flatten(), weights=batch["own"].flatten(), minlength=CONTEXTS)
-            found[CONTEXTS] += np.sum(batch["parent"].to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 1)), pa.array(found)], ["context", "mass"])
+            found[:size] += np.bincount(batch["context"].flatten(), weights=batch["own"].flatten(), minlength=size)
+            found[size] += np.sum(batch["parent"].to_numpy(), dtype=float)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 1)), pa.array(found)], ["context", "value"])
 
     # What the averaged seatings give to known words; the rest of a context's probability is the parent's.
-    for row in model.select("parent", "context", "own").mapInArrow(masses, "context long, mass double").groupBy("context").agg(F.sum("mass").alias("mass")).collect():
-        if row["context"] < CONTEXTS:
-            final.own_mass[row["context"]] = row["mass"]
-        else:
-            final.parent_mass = row["mass"]
+    given = _summed(model.select("parent", "context", "own").mapInArrow(masses, "context long, value double"), size + 1)
+    final.own_mass, final.parent_mass = given[:size], given[size]
     return model, final
 
 
+def _summed(parts: DataFrame, size: int) -> np.ndarray:
+    """The sum of ``value`` for each context from 0 to ``size`` - 1."""
+    sums = parts.groupBy("context").agg(F.sum("value").alias("value")).toPandas()
+    return sums.set_index("context")["value"].reindex(range(size), fill_value=0.0).to_numpy(float)
+
+
 def score(docs: DataFrame, model: DataFrame, seating: Seating, total_bytes: int) -> DataFrame:
-    """Log10 probability of every text of ``docs`` (doc_id, held_out, text) under the model, and under add-0.1 unigrams."""
+    """Log10 probability of every text of ``docs`` (doc_id, held_out, text) under the model, and under add-0.1 unigrams.
+
+    A block asks for each of its words by place in its vocabulary, with the
+    contexts that it meets there, and gets their probabilities in that order.
+    """
     blocks = max(1, -(-total_bytes // BLOCK_BYTES))
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
     trained, vocabulary = int(seating.customers.sum()), seating.vocabulary
-    back_off, unseen = seating.back_off(), seating.unseen()
-    back_off = back_off / (seating.parent_mass + unseen)
+    unseen, frequent = seating.unseen(), seating.frequent
+    back_off = seating.back_off() / (seating.parent_mass + unseen)
+    size = len(back_off)
+
+    def in_order(rows: pa.Table) -> pa.Table:
+        return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
-    def words_of(rows: pa.Table) -> pa.Table:
-        names, codes, contexts, _ = _tokens(rows["text"].combine_chunks())
-        pairs = np.unique(codes * CONTEXTS + contexts)
-        met = np.zeros(len(names), np.int64)
-        np.bitwise_or.at(met, pairs // CONTEXTS, np.int64(1) << (pairs % CONTEXTS))
-        return pa.table({"block": pa.array(np.full(len(names), rows["block"][0].as_py(), np.int32)), "word": pa.array(names, pa.string()), "met": pa.array(met)})
+    def asked(rows: pa.Table) -> pa.Table:
+        names, codes, contexts, _ = _tokens(in_order(rows)["text"].combine_chunks(), frequent)
+        pairs = np.unique(codes * size + contexts)
+        return pa.table({"block": pa.array(np.full(len(names), rows["block"][0].as_py(), np.int32)), "place": pa.array(np.arange(len(names), dtype=np.int32)),
+                         "word": names, "met": _lists(pairs // size, len(names), (pairs % size).astype(np.int32))})
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            batch = batch.take(pa.array(np.argsort(batch["block"].to_numpy(), kind="stable")))
+            rows, lengths = np.arange(len(batch)), pc.list_value_length(batch["met"]).to_numpy()
+            keys = np.repeat(rows, pc.list_value_length(batch["context"]).to_numpy()) * size + batch["context"].flatten().to_numpy()
+            wanted = np.repeat(rows, lengths) * size + batch["met"].flatten().to_numpy()
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            own = np.where(keys[at] == wanted, batch["own"].flatten().to_numpy()[at], np.float32(0))
+            block, first = np.unique(batch["block"].to_numpy(), return_index=True)
+            bounds = np.append(first, len(batch))
+            listed = lambda values, offsets: pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block), *(listed(batch[name], bounds) for name in ("place", "total", "parent")), listed(pa.array(own), np.append(0, np.cumsum(lengths))[bounds])],
+                ["block", "place", "total", "parent", "own"])
 
     def scored(rows: pa.Table, known: pa.Table) -> pa.Table:
-        names, codes, contexts, starts = _tokens(rows["text"].combine_chunks())
-        place = pd.Index(known["word"].to_numpy()).get_indexer(names) if len(known) else np.full(len(names), -1)
-        seen = place >= 0
-        total, parent = np.zeros(len(names)), np.full(len(names), unseen)
-        own_keys, own = np.array([-1]), np.zeros(1)
-        if seen.any():
-            total[seen] = known["total"].to_numpy()[place[seen]]
-            parent[seen] = known["parent"].to_numpy()[place[seen]]
-            lists = known["context"].combine_chunks()
-            row = np.repeat(np.arange(len(known)), pc.list_value_length(lists).to_numpy())
-            keys = row * CONTEXTS + lists.flatten().to_numpy()
-            order = np.argsort(keys, kind="stable")
-            own_keys, own = keys[order], known["own"].combine_chunks().flatten().to_numpy()[order].astype(float)
-        wanted = place[codes] * CONTEXTS + contexts
-        at = np.minimum(np.searchsorted(own_keys, wanted), len(own_keys) - 1)
-        chance = np.where((own_keys[at] == wanted) & seen[codes], own[at], 0.0) + back_off[contexts] * parent[codes]
+        rows = in_order(rows)
+        names, codes, contexts, starts = _tokens(rows["text"].combine_chunks(), frequent)
+        pairs, pair = np.unique(codes * size + contexts, return_inverse=True)
+        word = pairs // size
+        total, parent, own = np.zeros(len(names)), np.full(len(names), unseen), np.zeros(len(pairs))
+        if len(known):
+            place, totals, parents, owns = (known[name].combine_chunks().flatten().to_numpy() for name in ("place", "total", "parent", "own"))
+            total[place], parent[place] = totals, parents
+            first = np.searchsorted(word, np.arange(len(names) + 1))
+            lengths = first[place + 1] - first[place]
+            own[np.repeat(first[place] - np.cumsum(lengths) + lengths, lengths) + np.arange(len(owns))] = owns
+        chance = np.log10(own + back_off[pairs % size] * parent[word])
         plain = np.log10((total + 0.1) / (trained + 0.1 * (vocabulary + 1)))
         add = lambda values: np.add.reduceat(values, starts[:-1])
         return pa.table({
             "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": pa.array(np.diff(starts)),
             "n_known": pa.array(add((total > 0)[codes].astype(np.int64))), "train_tokens": pa.array(np.full(len(rows), trained)),
-            "base_score": pa.array(add(plain[codes])), "score": pa.array(add(np.log10(chance))),
+            "base_score": pa.array(add(plain[codes])), "score": pa.array(add(chance[pair])),
         })
 
-    # Of a word's contexts, a block gets those in which it meets the word there.
-    known = dealt.groupBy("block").applyInArrow(words_of, "block int, word string, met long").join(model, "word").select(
-        "block", "word", "total", "parent",
-        F.expr("filter(context, c -> shiftright(met, c) & 1 = 1)").alias("context"),
-        F.expr("filter(own, (x, i) -> shiftright(met, context[i]) & 1 = 1)").alias("own"))
+    found = dealt.groupBy("block").applyInArrow(asked, "block int, place int, word string, met array<int>").join(model, "word").drop("word")
+    known = found.mapInArrow(answered, "block int, place array<int>, total array<long>, parent array<float>, own array<float>")
     return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         scored, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
@@ -296,4 +361,4 @@ def score_documents(docs: DataFrame) -> DataFrame:
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held, F.lit(False)).alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
     model, seating = train(rows.where("not held_out").select("text"))
-    return score(rows, model, seating, rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    return score(rows, model, seating, _bytes(rows))

@@ -58,6 +58,13 @@ def test_language_model_beats_unigrams(docs):
     assert held[1] > held[0]
 
 
+def test_more_preceding_words_are_restaurants_in_a_larger_corpus(docs):
+    words = sum(WORDS.values(), [])
+    assert len(language_model.train(docs.select("text"))[1].frequent) == len(set(words))
+    # Among so many bytes of text only "the" and "of", which stand 20,000 times, would be frequent.
+    assert len(language_model.frequent_words(docs.select("text"), 3_000_000_000)) == 2
+
+
 def test_probabilities_of_each_context_sum_to_one(docs):
     model, seating = language_model.train(docs.select("text"))
     rows = model.collect()
