@@ -65,6 +65,14 @@ def test_more_preceding_words_are_restaurants_in_a_larger_corpus(docs):
     assert len(language_model.frequent_words(docs.select("text"), 3_000_000_000)) == 2
 
 
+def test_language_model_without_texts_or_training_texts(spark):
+    rows = spark.createDataFrame([(4, "one two one"), (4, None)], "doc_id long, text string")
+    assert language_model.score_documents(rows.limit(0)).collect() == []
+    held = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 10 == 0)
+    found = language_model.score_documents(rows.withColumn("doc_id", F.lit(held).cast("long"))).collect()
+    assert sorted((r.held_out, r.n_tokens, r.n_known, r.train_tokens, r.score) for r in found) == [(True, 1, 0, 0, 0.0), (True, 4, 0, 0, 0.0)]
+
+
 def test_probabilities_of_each_context_sum_to_one(docs):
     model, seating = language_model.train(docs.select("text"))
     rows = model.collect()
