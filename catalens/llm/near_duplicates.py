@@ -5,8 +5,11 @@ number d of shingles, which follows from their sizes. Sets are therefore dealt
 into size bands, and within a band the range of shingle hashes is cut into more
 than d slices: two linked sets agree entirely in all slices but d. A set that
 shares fewer slices than that with all others has no near-duplicate and is left
-out. Sets of a band that share a slice fall into one tile, and tiles that
-overlap form a cluster of candidates.
+out. Each set is first compared with one other that holds many of its slices,
+which joins large groups of near copies at the cost of one copy of each text.
+Only slices whose holders are still in different groups count from then on: sets
+of a band that share one fall into one tile, and tiles that overlap form a
+cluster of candidates.
 
 Within a cluster, hashed bitmap signatures bound each overlap from above by bit
 counts, and only pairs within the bound have their sorted arrays intersected.
@@ -34,6 +37,9 @@ from catalens.session import materialize
 #: text are only sent for clusters that hold more.
 TILE = 2_000_000
 
+#: Shingles of the sets that meet one first holder in a task.
+PART = 250_000
+
 
 def differing(smaller: int, percent: int) -> int:
     """The most shingles in which a set of this size and a linked one of the same size or larger can differ."""
@@ -44,15 +50,16 @@ def differing(smaller: int, percent: int) -> int:
 def size_bands(size: int, percent: int) -> list[tuple[int, int, int]]:
     """(band, slices, most differences) of every band in which a set of this size may meet a linked one; a band is named by its least size.
 
-    A band serves the pairs whose smaller set lies in it; it needs more slices
-    than its sets can differ in.
+    A band serves the pairs whose smaller set lies in it. It has half as many
+    slices again as its sets can differ in, so linked sets share a good part of
+    them, and sets that only have a passage in common do not.
     """
     found, low = [], 1
     while low <= size:
         past = max(low + 1, low * 3 // 2)
         d = differing(past - 1, percent)
         if d and size <= 100 * (past - 1) // percent:
-            found.append((low, d + 2 + d // 8, d))
+            found.append((low, d + 2 + d // 2, d))
         low = past
     return found
 
@@ -101,16 +108,46 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(profile, "doc_id long, n_shingles long, digest binary, bands array<struct<needed int, keys array<long>>>")
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Links (src, dst) that hold together all sets which may have a near-duplicate."""
+def _shared_slices(profiles: DataFrame) -> DataFrame:
+    """Each slice (doc_id, band, needed, slice) that another set holds as well, with its ``first`` holder."""
     slices = profiles.select("doc_id", F.posexplode("bands").alias("band", "_x")).select(
         "doc_id", "band", "_x.needed", F.explode("_x.keys").alias("slice"))
     tile = Window.partitionBy("slice").orderBy("doc_id")
     company = F.lag("doc_id").over(tile).isNotNull() | F.lead("doc_id").over(tile).isNotNull()
-    shared = materialize(slices.withColumn("_company", company).where("_company").drop("_company"), "shared-slices")
+    return slices.withColumns({"_company": company, "first": F.first("doc_id").over(tile)}).where("_company").drop("_company")
+
+
+def _beside_first(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Tiles that hold each set together with one first holder, that of most of its slices, if it shares enough for a link.
+
+    A first holder with many sets is sent to several tiles, each of the others to one.
+    """
+    pairs = shared.where("doc_id != first").groupBy("doc_id", "band", "first").agg(
+        F.count(F.lit(1)).alias("_n"), F.first("needed").alias("_needed")).where("_n >= _needed")
+    chosen = pairs.groupBy("doc_id").agg(F.max_by("first", F.struct("_n", -F.col("first"))).alias("component"))
+    chosen = materialize(chosen.join(sets.select(F.col("rep").alias("doc_id"), "n_shingles"), "doc_id"), "beside-first")
+    parts = chosen.groupBy("component").agg(F.ceil(F.sum("n_shingles") / PART).cast("int").alias("_parts"))
+    own = chosen.join(parts, "component").select("doc_id", "component", F.pmod(F.xxhash64("doc_id"), "_parts").cast("int").alias("_part"))
+    return own.unionByName(parts.select(F.col("component").alias("doc_id"), "component", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")))
+
+
+def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The shared slices whose holders are not all in one group already."""
+    grouped = shared.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("_group", F.coalesce("component", "doc_id"))
+    several = grouped.groupBy("slice").agg(F.min("_group").alias("_least"), F.max("_group").alias("_most")).where("_least != _most")
+    return shared.join(several.select("slice"), "slice", "left_semi")
+
+
+def _enough(shared: DataFrame) -> DataFrame:
+    """The slices of sets that share enough of them to have a near-duplicate."""
     enough = shared.groupBy("doc_id", "band").agg(F.count(F.lit(1)).alias("_n"), F.first("needed").alias("_needed")).where("_n >= _needed")
-    first = F.first("doc_id").over(tile)
-    return shared.join(enough, ["doc_id", "band"], "left_semi").select(F.col("doc_id").alias("src"), first.alias("dst")).where("src != dst")
+    return shared.join(enough.select("doc_id", "band"), ["doc_id", "band"], "left_semi")
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Links (src, dst) that hold together all sets which share a slice."""
+    first = F.first("doc_id").over(Window.partitionBy("slice").orderBy("doc_id"))
+    return shared.select(F.col("doc_id").alias("src"), first.alias("dst")).where("src != dst")
 
 
 def links_among(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -146,18 +183,22 @@ def links_among(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def _verified(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (src, dst) within each cluster of ``members`` (doc_id, component, component_shingles, n_shingles)."""
+def _cluster_tiles(members: DataFrame, percent: int) -> DataFrame:
+    """Tiles in which all sets of each cluster meet that may link; members: doc_id, component, component_shingles, n_shingles."""
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.lit(-math.log(percent / 100))).cast("int")
     parts = F.ceil(F.col("component_shingles") / TILE).cast("int")
     large = F.col("component_shingles") > TILE
-    tiles = (
+    return (
         members.withColumns({"_parts": parts, "_part": F.pmod(F.xxhash64("doc_id"), parts).cast("int")})
         .withColumn("_band", F.explode(F.when(large, F.array(band, band + 1)).otherwise(F.array(F.lit(0)))))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
         .select("doc_id", "component", "_band", F.least("_part", "_other").alias("_low"), F.greatest("_part", "_other").alias("_high"))
     )
 
+
+def _verified(tiles: DataFrame, docs: DataFrame, total: int, width: int, percent: int) -> DataFrame:
+    """Links (src, dst) among the sets of each tile; a tile is named by all columns of ``tiles`` but doc_id."""
+
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("doc_id")
         ids = tile["doc_id"].to_numpy()
@@ -166,7 +207,10 @@ def _verified(members: DataFrame, docs: DataFrame, width: int, percent: int) ->
         return pd.DataFrame({"src": [ids[a] for a, _ in pairs], "dst": [ids[b] for _, b in pairs]}, dtype="int64")
 
     # Written first, so that Spark knows their size and sends them to the texts while they are small.
-    return materialize(tiles, "tiles").join(docs, "doc_id").groupBy("component", "_band", "_low", "_high").applyInPandas(compare, "src long, dst long")
+    tiles = materialize(tiles, "tiles")
+    keys = [name for name in tiles.columns if name != "doc_id"]
+    texts = rows_perhaps_among(docs, tiles, "doc_id", total)
+    return materialize(tiles.join(texts, "doc_id").groupBy(*keys).applyInPandas(compare, "src long, dst long"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -188,13 +232,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, te
     reps = sets.select(F.col("rep").alias("doc_id"))
     likely = rows_perhaps_among(profiles, reps, "doc_id", total)
     copies = materialize(likely.select("doc_id").join(reps, "doc_id", "left_anti"), "copies-left")
-    clusters = connected_components(_candidates(likely.join(copies, "doc_id", "left_anti")))
+    shared = materialize(_shared_slices(likely.join(copies, "doc_id", "left_anti")), "shared-slices")
+    shared = materialize(_enough(shared), "enough-slices")
+    near_first = _verified(_beside_first(shared, sets), docs, total, width, percent)
+    open_slices = materialize(_between_groups(shared, connected_components(near_first)), "open-slices")
+    clusters = connected_components(_candidates(_enough(open_slices)))
     members = sets.join(clusters, F.col("rep") == F.col("node")).select(F.col("rep").alias("doc_id"), "component", "n_shingles")
     sizes = members.groupBy("component").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("n_shingles").alias("component_shingles")).where("_n > 1").drop("_n")
     members = materialize(members.join(sizes, "component"), "candidates")
-    texts = rows_perhaps_among(docs, members, "doc_id", total)
-    linked = connected_components(_verified(members, texts, width, percent))
+    linked = connected_components(near_first.unionByName(_verified(_cluster_tiles(members, percent), docs, total, width, percent)))
 
     groups = sets.drop("n_shingles").join(linked.select(F.col("node").alias("rep"), "component"), "rep", "left").select(
         "digest", "copies", F.coalesce("component", "rep").alias("component_id"))

@@ -70,8 +70,8 @@ def test_near_duplicates(docs, texts, width, percent):
 
 
 def test_copies_are_compared_once(docs, monkeypatch):
-    given, candidates = [], near_duplicates._candidates
-    monkeypatch.setattr(near_duplicates, "_candidates", lambda profiles: given.append(profiles) or candidates(profiles))
+    given, shared_slices = [], near_duplicates._shared_slices
+    monkeypatch.setattr(near_duplicates, "_shared_slices", lambda profiles: given.append(profiles) or shared_slices(profiles))
     near_duplicates.near_duplicate_groups(docs, 4, 85)
     digests = [bytes(r.digest) for r in given[0].select("digest").collect()]
     assert len(digests) == len(set(digests)) > 20
@@ -80,6 +80,7 @@ def test_copies_are_compared_once(docs, monkeypatch):
 def test_large_clusters_are_compared_in_tiles(docs, monkeypatch):
     whole = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, 4, 85).collect()}
     monkeypatch.setattr(near_duplicates, "TILE", 700)
+    monkeypatch.setattr(near_duplicates, "PART", 200)
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, 4, 85).collect()} == whole
 
 
