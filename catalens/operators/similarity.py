@@ -188,32 +188,50 @@ def co_reviewed_products(edges: DataFrame, reviews: DataFrame, least_shared: int
     Returns asin_a, asin_b (the larger key), shared_reviewers and overlap, the
     shared part of all reviewers of either. The result is exact.
 
-    Two products that share ``least_shared`` reviewers also share one outside the
-    ``least_shared`` - 1 most active reviewers of each, so only the other
-    reviewers propose pairs and people who review everything make none. Sizes
-    rule out pairs that cannot overlap enough; the shared reviewers of the rest
-    are counted along the smaller product of each pair.
+    Two products that share reviewers share at most ``least_shared`` - 1 of them
+    among the ``least_shared`` - 1 most active reviewers of each, as these are the
+    first of their common reviewers in one order. So the other reviewers propose
+    and count the pairs, and people who review everything make none; a pair whose
+    count is too low even with all of the most active is dropped. For the rest,
+    only those few most active reviewers are looked up in the other product.
     """
     reviewed = materialize(reviews.where("customer_id is not null").select("asin", "customer_id").distinct(), "reviewed")
     sizes = materialize(reviewed.groupBy("asin").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= least_shared), "reviewers")
     activity = reviewed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("active"))
-    ranked = reviewed.join(activity, "customer_id").select("asin", F.struct("active", "customer_id").alias("who"))
-    busiest = top_k_per_key(ranked, ["asin"], [F.col("who").desc()], least_shared - 1) if least_shared > 1 else None
-    if busiest is not None:
-        ranked = ranked.join(busiest.groupBy("asin").agg(F.min("who").alias("_least")), "asin").where("who < _least")
-    proposing = materialize(ranked.join(sizes, "asin").select("asin", F.col("who.customer_id").alias("customer_id"), "size"), "proposing-reviewers")
+    ranked = reviewed.join(activity, "customer_id").join(sizes, "asin").select("asin", "size", F.struct("active", "customer_id").alias("who"))
+    busiest = None
+    if least_shared > 1:
+        top = top_k_per_key(ranked.select("asin", "who"), ["asin"], [F.col("who").desc()], least_shared - 1)
+        busiest = materialize(top.groupBy("asin").agg(F.min("who").alias("_least"), F.collect_list("who.customer_id").alias("_top")), "most-active-reviewers")
+        ranked = ranked.join(busiest, "asin").where("who < _least")
+    proposing = materialize(ranked.select("asin", F.col("who.customer_id").alias("customer_id"), "size"), "proposing-reviewers")
 
     other = proposing.select("customer_id", F.col("asin").alias("other"), F.col("size").alias("other_size"))
     ordered = (F.col("size") < F.col("other_size")) | ((F.col("size") == F.col("other_size")) & (F.col("asin") < F.col("other")))
     pairs = proposing.join(other, "customer_id").where(ordered & (F.col("size") >= least_overlap * F.col("other_size")))
-    pairs = pairs.select("asin", "other", "size", "other_size").distinct()
+    pairs = pairs.groupBy("asin", "other", "size", "other_size").agg(F.count(F.lit(1)).alias("shared"))
+    most = F.col("shared") + (least_shared - 1)
+    pairs = pairs.where((most >= least_shared) & (most >= least_overlap * (F.col("size") + F.col("other_size") - most)))
     listed = _distinct_links(edges)
     pairs = pairs.join(listed.select(F.col("src").alias("asin"), F.col("dst").alias("other")), ["asin", "other"], "left_anti")
     pairs = pairs.join(listed.select(F.col("dst").alias("asin"), F.col("src").alias("other")), ["asin", "other"], "left_anti")
+    if busiest is not None:
+        pairs = _with_most_active(materialize(pairs, "pairs"), busiest.drop("_least"), reviewed)
 
-    shared = pairs.join(reviewed, "asin").join(reviewed.withColumnRenamed("asin", "other"), ["other", "customer_id"])
-    counted = shared.groupBy("asin", "other", "size", "other_size").agg(F.count(F.lit(1)).alias("shared_reviewers"))
-    overlap = F.col("shared_reviewers") / (F.col("size") + F.col("other_size") - F.col("shared_reviewers"))
-    return counted.where(F.col("shared_reviewers") >= least_shared).select(
-        F.least("asin", "other").alias("asin_a"), F.greatest("asin", "other").alias("asin_b"), "shared_reviewers", overlap.alias("overlap"),
+    overlap = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+    return pairs.where(F.col("shared") >= least_shared).select(
+        F.least("asin", "other").alias("asin_a"), F.greatest("asin", "other").alias("asin_b"), F.col("shared").alias("shared_reviewers"), overlap.alias("overlap"),
     ).where(F.col("overlap") >= least_overlap)
+
+
+def _with_most_active(pairs: DataFrame, busiest: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """``pairs`` with those added to ``shared`` who are among the most active reviewers (``_top``) of one product and reviewed both."""
+    both = pairs.join(busiest, "asin").join(busiest.select(F.col("asin").alias("other"), F.col("_top").alias("_other_top")), "other")
+    asked = F.concat(
+        F.transform("_top", lambda x: F.struct(F.col("other").alias("in"), x.alias("customer_id"))),
+        F.transform(F.array_except("_other_top", "_top"), lambda x: F.struct(F.col("asin").alias("in"), x.alias("customer_id"))),
+    )
+    key = ["asin", "other", "size", "other_size"]
+    looked_up = both.select(*key, F.explode(asked).alias("_x")).select(*key, "_x.in", "_x.customer_id")
+    more = looked_up.join(reviewed.withColumnRenamed("asin", "in"), ["in", "customer_id"]).select(*key, F.lit(1).cast("long").alias("shared"))
+    return pairs.unionByName(more).groupBy(*key).agg(F.sum("shared").alias("shared"))

@@ -111,3 +111,22 @@ def test_empty_tables(spark):
     assert graph.similar_pagerank(table, edges).count() == 0
     assert similarity.co_reviewed_products(edges, listed).count() == 0
     assert shifts.rating_change_points(listed).count() == 0
+
+
+def test_common_reviewers_are_looked_up_only_for_pairs_that_can_overlap_enough(spark, monkeypatch):
+    # made-up reviews: A and B share 3 of 100 reviewers each, A and C share 20, two of whom review all products
+    listed = {"A": range(100), "B": [0, 1, 2, *range(200, 297)], "C": [0, 1, *range(50, 68), *range(300, 380)]}
+    for n in range(8):
+        listed[f"D{n}"] = [0, 1]
+    rows = [(asin, f"R{who:03d}") for asin, people in listed.items() for who in people]
+    asked, look_up = [], similarity._with_most_active
+
+    def noted(pairs, *rest):
+        asked.extend((r.asin, r.other) for r in pairs.collect())
+        return look_up(pairs, *rest)
+
+    monkeypatch.setattr(similarity, "_with_most_active", noted)
+    edges = spark.createDataFrame([], "asin string, similar_asin string")
+    found = similarity.co_reviewed_products(edges, spark.createDataFrame(rows, "asin string, customer_id string")).collect()
+    assert [tuple(r) for r in found] == [("A", "C", 20, 20 / 180)]
+    assert asked == [("A", "C")]
