@@ -135,7 +135,8 @@ def source_divergences(docs: DataFrame, least_documents: int = 30, top: int = 50
     named = materialize(docs.select(*GROUP).distinct().join(totals, GROUP, "left").fillna(0, ["total"]), "sources")
     languages = named.groupBy("lang").agg(F.count(F.lit(1)).alias("n_sources")).join(terms, "lang", "left").fillna(0, ["n_terms", "lang_total"])
     languages = materialize(languages, "languages")
-    groups = named.join(languages, "lang").withColumn("p_none", smoothed(F.lit(0), "total", "n_terms"))
+    # Written first: Spark guesses the size of a join far too high, and would send the counts to every executor instead.
+    groups = materialize(named.join(languages, "lang").withColumn("p_none", smoothed(F.lit(0), "total", "n_terms")), "groups")
     shares = counts.join(groups, GROUP).select(
         *GROUP, "term", smoothed("n", "total", "n_terms").alias("p"), smoothed("lang_n", "lang_total", "n_terms").alias("q"))
 

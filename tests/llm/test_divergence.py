@@ -66,3 +66,15 @@ def test_small_blocks_give_the_same_sums(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "lang string, source string, text string")
     assert divergence.source_divergences(docs).count() == 0
+
+
+def test_the_counts_of_terms_are_not_sent_to_every_executor(spark, capsys):
+    """Made-up texts of many words from few sources: only the few sources may be broadcast."""
+    texts = [("en", f"s{i % 3}", " ".join("".join(chr(97 + int(d)) for d in str(n)) for n in range(i % 3, 30_000, 2))) for i in range(6)]
+    docs = spark.createDataFrame(texts, "lang string, source string, text string")
+    divergence.source_divergences(docs, least_documents=1).explain()
+    lines = capsys.readouterr().out.splitlines()
+    for at, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            below = next(i for i in range(at, len(lines)) if "FileScan" in lines[i] or "Aggregate" in lines[i])
+            assert "term#" not in lines[below] or "Aggregate" in lines[below], lines[below]
