@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,12 +32,15 @@ from pyspark.sql import functions as F
 from catalens.llm.common import join_groups, rows_perhaps_among
 from catalens.llm.words import in_slices, mixed, shingle_sets
 from catalens.operators.graph import connected_components
-from catalens.session import materialize
+from catalens.session import materialize, staged
 
 #: Shingles of one part of a cluster, some 10 MB of text; two parts are compared in one task, so copies of a
 #: text are only sent for clusters that hold more.
 TILE = 2_000_000
 
+#: In how many parts the slices of all sets are shuffled, one after the other; the disk holds one part at a time.
+PASSES = 4
+
 #: Shingles of the sets that meet one first holder in a task.
 PART = 250_000
 
@@ -108,13 +112,20 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(profile, "doc_id long, n_shingles long, digest binary, bands array<struct<needed int, keys array<long>>>")
 
 
-def _shared_slices(profiles: DataFrame) -> DataFrame:
-    """Each slice (doc_id, band, needed, slice) that another set holds as well, with its ``first`` holder."""
+def _shared_slices(profiles: DataFrame, passes: int = PASSES) -> DataFrame:
+    """Each slice (doc_id, band, needed, slice) that another set holds as well, with its ``first`` holder.
+
+    All slices together are larger than the texts and most have one holder, so
+    they are shuffled in several passes, each for its own share of the keys.
+    """
     slices = profiles.select("doc_id", F.posexplode("bands").alias("band", "_x")).select(
         "doc_id", "band", "_x.needed", F.explode("_x.keys").alias("slice"))
     tile = Window.partitionBy("slice").orderBy("doc_id")
     company = F.lag("doc_id").over(tile).isNotNull() | F.lead("doc_id").over(tile).isNotNull()
-    return slices.withColumns({"_company": company, "first": F.first("doc_id").over(tile)}).where("_company").drop("_company")
+    shares = [slices.where(F.pmod("slice", F.lit(passes)) == k) for k in range(passes)]
+    return reduce(DataFrame.unionByName, [
+        materialize(share.withColumns({"_company": company, "first": F.first("doc_id").over(tile)}).where("_company").drop("_company"), "shared-slices")
+        for share in shares])
 
 
 def _beside_first(shared: DataFrame, sets: DataFrame) -> DataFrame:
@@ -224,16 +235,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, te
     ``doc_id`` holds distinct integers; other columns of ``docs`` are not read.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    profiles = materialize(_profiles(docs, width, percent), "shingles")
-    total = profiles.count()
-    some = profiles.where("n_shingles > 0").select("doc_id", "n_shingles", "digest")
-    sets = materialize(some.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
-    # Slices are as wide as texts, so most copies are dropped without a shuffle, and the few that are left by their ids.
-    reps = sets.select(F.col("rep").alias("doc_id"))
-    likely = rows_perhaps_among(profiles, reps, "doc_id", total)
-    copies = materialize(likely.select("doc_id").join(reps, "doc_id", "left_anti"), "copies-left")
-    shared = materialize(_shared_slices(likely.join(copies, "doc_id", "left_anti")), "shared-slices")
-    shared = materialize(_enough(shared), "enough-slices")
+    with staged(_profiles(docs, width, percent), "shingles") as sliced:
+        profiles = materialize(sliced.drop("bands"), "profiles")
+        total = profiles.count()
+        some = profiles.where("n_shingles > 0")
+        sets = materialize(some.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
+        # Slices are as wide as texts, so most copies are dropped without a shuffle, and the few that are left by their ids.
+        reps = sets.select(F.col("rep").alias("doc_id"))
+        likely = rows_perhaps_among(sliced, reps, "doc_id", total)
+        copies = materialize(likely.select("doc_id").join(reps, "doc_id", "left_anti"), "copies-left")
+        shared = materialize(_enough(_shared_slices(likely.join(copies, "doc_id", "left_anti"))), "enough-slices")
     near_first = _verified(_beside_first(shared, sets), docs, total, width, percent)
     open_slices = materialize(_between_groups(shared, connected_components(near_first)), "open-slices")
     clusters = connected_components(_candidates(_enough(open_slices)))
