@@ -155,6 +155,20 @@ def _enough(shared: DataFrame) -> DataFrame:
     return shared.join(enough.select("doc_id", "band"), ["doc_id", "band"], "left_semi")
 
 
+def _rarest(shared: DataFrame) -> DataFrame:
+    """Of each set's slices, the rarest ones among which every linked set has one as well.
+
+    A link takes ``needed`` common slices. In an order that holds for all sets,
+    at most needed - 1 of them come after the first one that both have, so that
+    one is not among a set's last needed - 1 slices. With the rarest first, those
+    that many sets hold, such as common passages, are the ones to go.
+    """
+    own = Window.partitionBy("doc_id", "band")
+    held = shared.withColumn("_holders", F.count(F.lit(1)).over(Window.partitionBy("slice")))
+    placed = held.withColumns({"_n": F.count(F.lit(1)).over(own), "_place": F.row_number().over(own.orderBy("_holders", "slice"))})
+    return placed.where("_place <= _n - needed + 1").select(*shared.columns)
+
+
 def _candidates(shared: DataFrame) -> DataFrame:
     """Links (src, dst) that hold together all sets which share a slice."""
     first = F.first("doc_id").over(Window.partitionBy("slice").orderBy("doc_id"))
@@ -247,7 +261,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, te
         shared = materialize(_enough(_shared_slices(likely.join(copies, "doc_id", "left_anti"))), "enough-slices")
     near_first = _verified(_beside_first(shared, sets), docs, total, width, percent)
     open_slices = materialize(_between_groups(shared, connected_components(near_first)), "open-slices")
-    clusters = connected_components(_candidates(_enough(open_slices)))
+    clusters = connected_components(_candidates(_rarest(_enough(open_slices))))
     members = sets.join(clusters, F.col("rep") == F.col("node")).select(F.col("rep").alias("doc_id"), "component", "n_shingles")
     sizes = members.groupBy("component").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("n_shingles").alias("component_shingles")).where("_n > 1").drop("_n")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from catalens.llm import exact_dedup, language, near_duplicates, packing, private_data
 from catalens.llm.common import join_some
-from catalens.session import intermediates_removed, materialize, work_dir
+from catalens.session import intermediates_removed, materialize, work_dir, write_table
 
 #: Languages that training wants; texts in any other language that the labels teach are dropped.
 LANGUAGES = ("de", "en", "es", "fr")
@@ -75,7 +75,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         target = work_dir(spark, name.replace(" ", "-"))
         with intermediates_removed(spark):
-            kept = stage(spark, docs, sf_dir)
-            kept.write.parquet(target)
-        docs = spark.read.schema(kept.schema).parquet(target)
+            docs = write_table(stage(spark, docs, sf_dir), target)
     return docs

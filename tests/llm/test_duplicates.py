@@ -56,6 +56,14 @@ def test_exact_copies(docs, texts):
         assert (r.keep_id, r.group_size, r.kept) == (max(group), len(group), r.doc_id == max(group))
 
 
+def test_a_common_passage_joins_no_candidates(spark):
+    """Three pairs of near copies, made up, that all hold one passage (slice 0) stay three clusters."""
+    slices = [(doc, slice_) for doc in range(6) for slice_ in (0, 10 + doc // 2, 20 + doc // 2)]
+    shared = spark.createDataFrame([(doc, 0, 2, slice_) for doc, slice_ in slices], "doc_id long, band int, needed int, slice long")
+    links = near_duplicates._candidates(near_duplicates._rarest(shared)).distinct().collect()
+    assert {(r.src, r.dst) for r in links} == {(1, 0), (3, 2), (5, 4)}
+
+
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
 def test_near_duplicates(docs, texts, width, percent):
     sets = []
