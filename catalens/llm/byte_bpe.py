@@ -106,6 +106,8 @@ class Codec(dict):
     stretches encode on their own.
     """
 
+    cached = CACHED_PIECES
+
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.ranks = ranks
         self.pieces = [b""] * (max(ranks.values()) + 1)
@@ -119,7 +121,7 @@ class Codec(dict):
     def __missing__(self, stretch: str) -> bytes:
         if not stretch or stretch[-1].isspace():
             raise _Irregular
-        if len(self) >= CACHED_PIECES:
+        if len(self) >= self.cached:
             self.clear()
         ids = self._encode(" " + stretch)
         if len(stretch) < 100:

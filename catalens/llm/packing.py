@@ -28,7 +28,9 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class FastCodec(Codec):
-    """A codec that leaves the merges of new stretches to the tokenizer library."""
+    """A codec that leaves the merges of new stretches to the tokenizer library, and so needs to keep fewer of them."""
+
+    cached = 200_000
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         super().__init__(ranks, pattern)
