@@ -39,12 +39,18 @@ OWN_BYTES = 8
 END = " "
 #: Bytes of text that are scored together.
 BLOCK_BYTES = 28_000_000
+#: Bytes of text that are split, tokens that are sorted and words that are hashed at once; all take many times their own memory.
+SPLIT_BYTES, SORTED_TOKENS, HASHED_WORDS = 4_000_000, 500_000, 50_000
 #: Up to so many customers, table numbers are drawn from their exact distribution.
 EXACT = 100
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    return pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False).view(np.int64)
+    found = np.empty(len(words), np.int64)
+    for first in range(0, len(words), HASHED_WORDS):
+        some = words.slice(first, HASHED_WORDS).to_numpy(zero_copy_only=False).astype(object)
+        found[first : first + HASHED_WORDS] = pd.util.hash_array(some, categorize=False).view(np.int64)
+    return found
 
 
 def frequent_words(texts: DataFrame, total_bytes: int) -> np.ndarray:
@@ -61,22 +67,61 @@ def frequent_words(texts: DataFrame, total_bytes: int) -> np.ndarray:
     return np.sort(found.select("word").toPandas()["word"].to_numpy(np.int64))
 
 
-def _tokens(texts: pa.Array, frequent: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """(vocabulary, word of each token, context of each token, first token of each text), texts ended by END."""
-    words, starts = split_words(texts)
-    vocabulary = words.dictionary
-    ends = starts[1:]
-    codes = np.insert(words.indices.to_numpy().astype(np.int64), ends, len(vocabulary))
-    starts = starts + np.arange(len(starts))
+def _split(texts: pa.Array, order: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """(vocabulary, word of each token, first token of each text) for the texts in this order, split a few at a time.
+
+    Each text is followed by its end, numbered after the last word.
+    """
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = np.cumsum(lengths[order]) // SPLIT_BYTES
+    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
+    parts, ends = zip(*(split_words(texts.take(pa.array(order[first:past]))) for first, past in zip(bounds, bounds[1:])))
+    words = pa.chunked_array(parts).unify_dictionaries()
+    del parts
+    vocabulary = words.chunk(0).dictionary
+    codes, starts, at = np.empty(len(words) + len(texts), np.int32), [np.zeros(1, np.int64)], 0
+    for chunk, own in zip(words.chunks, ends):
+        past = at + len(chunk) + len(own) - 1
+        codes[at:past] = np.insert(chunk.indices.to_numpy(), own[1:], len(vocabulary))
+        starts.append(at + own[1:] + np.arange(1, len(own)))
+        at = past
+    return vocabulary, codes, np.concatenate(starts)
+
+
+def _tokens(texts: pa.Array, frequent: np.ndarray, order: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """(vocabulary, word of each token, context that each word is to the next, first token of each text), texts ended by END."""
+    vocabulary, codes, starts = _split(texts, np.arange(len(texts)) if order is None else order)
     endings = pc.utf8_slice_codeunits(vocabulary, start=-2).dictionary_encode()
-    restaurants = (1 + _hashes(endings.dictionary).view(np.uint64) % np.uint64(SHARED - 1)).astype(np.int64)[endings.indices.to_numpy()]
+    restaurants = (1 + _hashes(endings.dictionary).view(np.uint64) % np.uint64(SHARED - 1)).astype(np.int32)[endings.indices.to_numpy()]
     if len(frequent):
         hashes = _hashes(vocabulary)
         at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
         restaurants = np.where(frequent[at] == hashes, SHARED + at, restaurants)
-    restaurants = np.append(restaurants, 0)
-    contexts = np.append(0, restaurants[codes[:-1]]) if len(codes) else codes
-    return pa.concat_arrays([vocabulary, pa.array([END], vocabulary.type)]), codes, contexts, starts
+    restaurants = np.append(restaurants, 0).astype(np.int32)
+    return pa.concat_arrays([vocabulary, pa.array([END], vocabulary.type)]), codes, restaurants, starts
+
+
+def _pairs(codes: np.ndarray, restaurants: np.ndarray, size: int, first: int, past: int) -> np.ndarray:
+    """Word * size + context of the tokens from ``first`` to before ``past``."""
+    before = restaurants[codes[max(first - 1, 0) : past - 1]]
+    pairs = codes[first:past].astype(np.int64) * size
+    pairs[len(pairs) - len(before) :] += before
+    return pairs
+
+
+def _pairs_in_parts(codes: np.ndarray, restaurants: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    for first in range(0, len(codes), SORTED_TOKENS):
+        yield _pairs(codes, restaurants, size, first, min(first + SORTED_TOKENS, len(codes)))
+
+
+def _distinct_pairs(codes: np.ndarray, restaurants: np.ndarray, size: int) -> np.ndarray:
+    """All pairs of the tokens once, sorted."""
+
+    def once(values: np.ndarray) -> np.ndarray:
+        values.sort()
+        return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+    return once(np.concatenate([np.zeros(0, np.int64), *map(once, _pairs_in_parts(codes, restaurants, size))]))
 
 
 def _lists(table_rows: np.ndarray, rows: int, values: np.ndarray) -> pa.Array:
@@ -91,7 +136,11 @@ def count_words(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vocabulary, codes, before, _ = _tokens(batch["text"], frequent)
-            pairs, n = np.unique(codes * contexts + before, return_counts=True)
+            pairs = _distinct_pairs(codes, before, contexts)
+            n = np.zeros(len(pairs), np.int64)
+            for part in _pairs_in_parts(codes, before, contexts):
+                some, times = np.unique(part, return_counts=True)
+                n[np.searchsorted(pairs, some)] += times
             used, rows = np.unique(pairs // contexts, return_inverse=True)
             yield pa.RecordBatch.from_arrays(
                 [vocabulary.take(pa.array(used)), _lists(rows, len(used), (pairs % contexts).astype(np.int32)), _lists(rows, len(used), n.astype(np.int32))],
@@ -197,7 +246,7 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
     return pa.Table.from_batches(held).combine_chunks() if sum(map(len, held)) else None
 
 
-def _pairs(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+def _seats(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     lists = table["context"].combine_chunks()
     word = np.repeat(np.arange(len(table)), pc.list_value_length(lists).to_numpy())
     seed = int(pd.util.hash_array(table["word"].slice(0, 1).to_numpy().astype(object))[0] & np.uint64(0xFFFFFFFF))
@@ -239,7 +288,7 @@ def _seated(words: DataFrame, frequent: np.ndarray) -> tuple[DataFrame, Seating]
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (table := _whole(batches)) is not None:
-            counts, contexts, word, seed = _pairs(table)
+            counts, contexts, word, seed = _seats(table)
             for seated, _, heads, _ in seating.sample(counts, contexts, word, len(table), seed, samples=1):
                 n = np.append(np.bincount(contexts, weights=seated, minlength=size), heads.sum())
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 1)), pa.array(n)], ["context", "value"])
@@ -250,7 +299,7 @@ def _seated(words: DataFrame, frequent: np.ndarray) -> tuple[DataFrame, Seating]
     def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (table := _whole(batches)) is None:
             return
-        counts, contexts, word, seed = _pairs(table)
+        counts, contexts, word, seed = _seats(table)
         own, parent, samples = np.zeros(len(counts)), np.zeros(len(table)), 0
         for seated, _, _, probability in final.sample(counts, contexts, word, len(table), seed + 1):
             own += (counts - final.discount * seated) / (final.strength + final.customers[contexts])
@@ -296,12 +345,12 @@ def score(docs: DataFrame, model: DataFrame, seating: Seating, total_bytes: int)
     back_off = seating.back_off() / (seating.parent_mass + unseen)
     size = len(back_off)
 
-    def in_order(rows: pa.Table) -> pa.Table:
-        return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    def in_order(rows: pa.Table) -> np.ndarray:
+        return pc.sort_indices(rows, sort_keys=[("doc_id", "ascending"), ("text", "ascending")]).to_numpy().astype(np.int64)
 
     def asked(rows: pa.Table) -> pa.Table:
-        names, codes, contexts, _ = _tokens(in_order(rows)["text"].combine_chunks(), frequent)
-        pairs = np.unique(codes * size + contexts)
+        names, codes, restaurants, _ = _tokens(rows["text"].combine_chunks(), frequent, in_order(rows))
+        pairs = _distinct_pairs(codes, restaurants, size)
         return pa.table({"block": pa.array(np.full(len(names), rows["block"][0].as_py(), np.int32)), "place": pa.array(np.arange(len(names), dtype=np.int32)),
                          "word": names, "met": _lists(pairs // size, len(names), (pairs % size).astype(np.int32))})
 
@@ -323,9 +372,10 @@ def score(docs: DataFrame, model: DataFrame, seating: Seating, total_bytes: int)
                 ["block", "place", "total", "parent", "own"])
 
     def scored(rows: pa.Table, known: pa.Table) -> pa.Table:
-        rows = in_order(rows)
-        names, codes, contexts, starts = _tokens(rows["text"].combine_chunks(), frequent)
-        pairs, pair = np.unique(codes * size + contexts, return_inverse=True)
+        order = in_order(rows)
+        names, codes, restaurants, starts = _tokens(rows["text"].combine_chunks(), frequent, order)
+        rows = rows.drop_columns("text").take(pa.array(order))
+        pairs = _distinct_pairs(codes, restaurants, size)
         word = pairs // size
         total, parent, own = np.zeros(len(names)), np.full(len(names), unseen), np.zeros(len(pairs))
         if len(known):
@@ -334,13 +384,25 @@ def score(docs: DataFrame, model: DataFrame, seating: Seating, total_bytes: int)
             first = np.searchsorted(word, np.arange(len(names) + 1))
             lengths = first[place + 1] - first[place]
             own[np.repeat(first[place] - np.cumsum(lengths) + lengths, lengths) + np.arange(len(owns))] = owns
-        chance = np.log10(own + back_off[pairs % size] * parent[word])
+        chance = back_off[pairs % size]
+        chance *= parent[word]
+        chance += own
+        np.log10(chance, out=chance)
+        del own, word
         plain = np.log10((total + 0.1) / (trained + 0.1 * (vocabulary + 1)))
-        add = lambda values: np.add.reduceat(values, starts[:-1])
+        n_known, base, model_score = np.zeros(len(rows), np.int64), np.zeros(len(rows)), np.zeros(len(rows))
+        # Whole texts at a time: a sum over a text does not depend on where the parts end.
+        part = np.searchsorted(starts, np.arange(0, len(codes), SORTED_TOKENS))
+        bounds = np.unique(np.append(part, len(rows)))
+        for first, past in zip(bounds, bounds[1:]):
+            at, heads = slice(starts[first], starts[past]), starts[first:past] - starts[first]
+            some, place_of = np.unique(_pairs(codes, restaurants, size, at.start, at.stop), return_inverse=True)
+            model_score[first:past] = np.add.reduceat(chance[np.searchsorted(pairs, some)][place_of], heads)
+            base[first:past] = np.add.reduceat(plain[codes[at]], heads)
+            n_known[first:past] = np.add.reduceat((total > 0)[codes[at]], heads, dtype=np.int64)
         return pa.table({
-            "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": pa.array(np.diff(starts)),
-            "n_known": pa.array(add((total > 0)[codes].astype(np.int64))), "train_tokens": pa.array(np.full(len(rows), trained)),
-            "base_score": pa.array(add(plain[codes])), "score": pa.array(add(chance[pair])),
+            "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": pa.array(np.diff(starts)), "n_known": pa.array(n_known),
+            "train_tokens": pa.array(np.full(len(rows), trained)), "base_score": pa.array(base), "score": pa.array(model_score),
         })
 
     found = dealt.groupBy("block").applyInArrow(asked, "block int, place int, word string, met array<int>").join(model, "word").drop("word")

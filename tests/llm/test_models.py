@@ -8,6 +8,8 @@ import math
 import random
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,25 @@ def test_more_preceding_words_are_restaurants_in_a_larger_corpus(docs):
     assert len(language_model.frequent_words(docs.select("text"), 3_000_000_000)) == 2
 
 
+def test_tokens_do_not_depend_on_the_parts_that_are_split_and_sorted(docs, monkeypatch):
+    texts = pa.array([r.text for r in docs.select("text").collect()])
+    order = np.arange(len(texts))[::-1]
+    frequent = np.sort(language_model._hashes(pa.array(["the", "of", "die"])))
+
+    def found() -> list:
+        vocabulary, codes, restaurants, starts = language_model._tokens(texts, frequent, order)
+        return [x.tolist() for x in (vocabulary.to_numpy(zero_copy_only=False), codes, restaurants, starts, language_model._distinct_pairs(codes, restaurants, 99))]
+
+    whole = found()
+    words = [w for i in order for w in [*(texts[int(i)].as_py() or "").lower().split(), language_model.END]]
+    assert [whole[0][c] for c in whole[1]] == words
+    before = [0, *(whole[2][c] for c in whole[1][:-1])]
+    assert whole[4] == sorted({c * 99 + b for c, b in zip(whole[1], before)})
+    for name, size in (("SPLIT_BYTES", 300), ("SORTED_TOKENS", 7), ("HASHED_WORDS", 3)):
+        monkeypatch.setattr(language_model, name, size)
+    assert found() == whole
+
+
 def test_language_model_without_texts_or_training_texts(spark):
     rows = spark.createDataFrame([(4, "one two one"), (4, None)], "doc_id long, text string")
     assert language_model.score_documents(rows.limit(0)).collect() == []
