@@ -17,17 +17,16 @@ def customer_sessions(visited: DataFrame, gap_days: int = 30) -> DataFrame:
     """Sessions of every customer in ``visited`` (from :func:`visits`).
 
     A review at most ``gap_days`` after the customer's previous one belongs to
-    the same session. Sessions are found on a customer's distinct days, so
-    however active a customer is, the window holds one row per calendar day; the
-    reviews then meet their day. Returns customer_id, session_start,
+    the same session. Reviews are shuffled once, by customer; the windows and
+    the counts all work on that order. A customer's reviews pass through one
+    task, which spills what it cannot hold. Returns customer_id, session_start,
     session_end, review_count, products and mean_rating.
     """
     by_day = Window.partitionBy("customer_id").orderBy("review_date")
     before = F.lag("review_date").over(by_day)
     begins = F.when(before.isNull() | (F.date_diff("review_date", before) > gap_days), F.col("review_date"))
-    days = visited.select("customer_id", "review_date").distinct().withColumn("begins", begins)
-    days = days.select("customer_id", "review_date", F.max("begins").over(by_day).alias("session_start"))
-    return visited.join(days, ["customer_id", "review_date"]).groupBy("customer_id", "session_start").agg(
+    begun = visited.repartition("customer_id").withColumn("begins", begins)
+    return begun.withColumn("session_start", F.max("begins").over(by_day)).groupBy("customer_id", "session_start").agg(
         F.max("review_date").alias("session_end"),
         F.count(F.lit(1)).alias("review_count"),
         F.count_distinct("asin").alias("products"),

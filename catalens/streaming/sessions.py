@@ -34,7 +34,7 @@ def start_customer_sessions(
         spark, own = batch.sparkSession, f"{sink_path}/visits/batch_id={batch_id}"
         sessions.visits(batch).write.mode("overwrite").parquet(own)
         touched = spark.read.parquet(own).select("customer_id").distinct()
-        visited = spark.read.parquet(f"{sink_path}/visits").drop("batch_id").join(touched, "customer_id", "left_semi").distinct()
+        visited = spark.read.parquet(f"{sink_path}/visits").drop("batch_id").join(touched, "customer_id", "left_semi").repartition("customer_id").distinct()
         found = sessions.customer_sessions(visited, gap_days)
         log.write_batch(found.groupBy("customer_id").agg(F.collect_list(F.struct(*columns)).alias("sessions")), batch_id)
 

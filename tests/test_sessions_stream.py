@@ -24,3 +24,9 @@ def test_a_late_review_joins_two_sessions(spark, tmp_path):
     assert sorted((r.customer_id, str(r.session_start), str(r.session_end), r.review_count, r.products) for r in found.collect()) == [
         ("C", "2001-01-01", "2001-02-20", 3, 2), ("C", "2001-03-23", "2001-03-23", 1, 1), ("D", "2001-01-02", "2001-01-02", 1, 1)]
     assert sorted(found.collect()) == sorted(ops.customer_sessions(ops.visits(whole)).select(found.columns).collect())
+
+
+def test_sessions_shuffle_reviews_once(spark):
+    visited = spark.createDataFrame([(1, "C", "a", 5)], "review_id long, customer_id string, asin string, rating int").withColumn("review_date", F.current_date())
+    plan = ops.customer_sessions(visited)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
