@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 
 from catalens.functions import listed_date
 from catalens.schemas import REVIEWS
+from catalens.session import settings, sized_shuffles
 
 PROBLEMS = (
     "bad_date",
@@ -67,9 +68,14 @@ def split_reviews(reviews: DataFrame, products: DataFrame) -> tuple[DataFrame, D
 
 
 def write_checked(reviews: DataFrame, products: DataFrame, out_dir: str) -> None:
-    """Check all reviews in one pass and write them to the new folder ``out_dir``, clean rows in a partition of their own."""
+    """Check all reviews in one pass and write them to the new folder ``out_dir``, clean rows in a partition of their own.
+
+    A task keeps a file open for each of the two partitions instead of sorting its rows by them.
+    """
+    spark = reviews.sparkSession
     flagged = flag_reviews(reviews, products).withColumn("clean", F.size("problems") == 0)
-    flagged.write.partitionBy("clean").parquet(out_dir)
+    with sized_shuffles(spark, reviews.count()), settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        flagged.write.partitionBy("clean").parquet(out_dir)
 
 
 def _checked(spark: SparkSession, out_dir: str, clean: bool) -> DataFrame:
