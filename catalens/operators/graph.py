@@ -68,6 +68,18 @@ def directed_links(edges: DataFrame) -> DataFrame:
     )
 
 
+def numbered_graph(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(node, id) for every node, and the links (src, dst) between these numbers.
+
+    Both are written once. Rounds that shuffle all links carry numbers instead
+    of names, in the order of ``src``, which takes a fraction of the space.
+    """
+    named = materialize(nodes.select("node", F.monotonically_increasing_id().alias("id")), "numbered-nodes")
+    src, dst = (named.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id")) for end in ("src", "dst"))
+    by_number = links.join(dst, "dst").join(src, "src").select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+    return named, materialize(by_number.sortWithinPartitions("src", "dst"), "numbered-links")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (src, dst), taken as undirected.
 
@@ -143,47 +155,31 @@ def similar_pagerank(
     then about ``tolerance * d / (1 - d)`` relative (about 1e-4 for the
     defaults), well inside a 0.1% budget.
     """
-    links = directed_links(edges)
-    nodes = graph_nodes(products, edges)
-    out = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out"))
-    state = nodes.join(out, "node", "left").select("node", F.coalesce("out", F.lit(0)).alias("out"))
-    spark = edges.sparkSession
-    n = state.count()
+    nodes, links = numbered_graph(graph_nodes(products, edges), directed_links(edges))
+    out = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
+    state = nodes.select("id").join(out, "id", "left").select("id", F.coalesce("out", F.lit(0)).alias("out"))
+    n = nodes.count()
     if not n:
-        return state.select(F.col("node").alias("asin"), F.lit(0.0).alias("pagerank"))
-    weighted = Rounds(spark, "pagerank-links").write(
-        links.join(out, links["src"] == out["node"]).select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")),
-        0,
-    )
-    history = Rounds(spark, "pagerank-ranks")
+        return nodes.select(F.col("node").alias("asin"), F.lit(0.0).alias("pagerank"))
+    history = Rounds(edges.sparkSession, "pagerank-ranks")
     ranks = history.write(state.withColumn("pr", F.lit(1.0 / n)), 0)
     dangling = ranks.where(F.col("out") == 0).agg(F.sum("pr")).first()[0] or 0.0
     for round_no in itertools.count(1):
-        incoming = (
-            weighted.join(ranks.select(F.col("node").alias("src"), "pr"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("pr") * F.col("w")).alias("inflow"))
-        )
+        shares = ranks.where(F.col("out") > 0).select(F.col("id").alias("src"), (F.col("pr") / F.col("out")).alias("share"))
+        incoming = links.join(shares, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n
+        score = F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
         new = history.write(
-            ranks.join(incoming, "node", "left").select(
-                "node",
-                "out",
-                F.col("pr").alias("old"),
-                (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("pr"),
-            ),
+            ranks.join(incoming, "id", "left").select("id", "out", score.alias("pr"), (F.abs(score - F.col("pr")) / score).cast("float").alias("change")),
             round_no,
         )
         history.drop(round_no - 1)
-        stats = new.agg(
-            F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr")).alias("change"),
-            F.sum(F.when(F.col("out") == 0, F.col("pr"))).alias("dangling"),
-        ).first()
-        ranks = new.drop("old")
+        stats = new.agg(F.max("change").alias("change"), F.sum(F.when(F.col("out") == 0, F.col("pr"))).alias("dangling")).first()
+        ranks = new.drop("change")
         dangling = stats["dangling"] or 0.0
         if stats["change"] < tolerance:
             break
-    return ranks.select(F.col("node").alias("asin"), F.col("pr").alias("pagerank"))
+    return nodes.join(ranks, "id").select(F.col("node").alias("asin"), F.col("pr").alias("pagerank"))
 
 
 def similar_hop_distance(edges: DataFrame, source: str) -> DataFrame:

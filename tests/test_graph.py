@@ -88,3 +88,12 @@ def test_components_small_graph(spark):
     assert got == [
         ("p", "p", 2), ("q", "p", 2), ("w", "w", 3), ("x", "w", 3), ("y", "w", 3), ("z", "z", 1),
     ]
+
+
+def test_rounds_carry_numbers_for_names(spark):
+    names, pairs = ["a", "b", "c", "alone"], {("a", "b"), ("b", "a"), ("c", "a")}
+    nodes, links = ops.numbered_graph(spark.createDataFrame([(x,) for x in names], "node string"), spark.createDataFrame(sorted(pairs), "src string, dst string"))
+    name_of = {r.id: r.node for r in nodes.collect()}
+    assert sorted(name_of.values()) == sorted(names)
+    assert dict(links.dtypes) == {"src": "bigint", "dst": "bigint"}
+    assert {(name_of[r.src], name_of[r.dst]) for r in links.collect()} == pairs
