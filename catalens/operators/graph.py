@@ -276,7 +276,7 @@ def similar_core_numbers(products: DataFrame, edges: DataFrame) -> DataFrame:
     """
     links = directed_links(edges)
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = materialize(both, "core-links")
+    nodes, both = numbered_graph(graph_nodes(products, edges), both)
     values = Rounds(edges.sparkSession, "core-values")
     current = values.write(both.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("core"), F.lit(True).alias("changed")), 0)
     downward = Window.partitionBy("node").orderBy(F.desc("value"))
@@ -289,5 +289,5 @@ def similar_core_numbers(products: DataFrame, edges: DataFrame) -> DataFrame:
         reached = counted.withColumn("h", F.least("value", F.sum("n").over(downward))).groupBy("node", "core").agg(F.max("h").alias("h"))
         current = values.write(reached.select("node", F.col("h").alias("core"), (F.col("h") < F.col("core")).alias("changed")), round_no)
         values.drop(round_no - 1)
-    return graph_nodes(products, edges).join(current, "node", "left").select(
+    return nodes.join(current.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("node").alias("asin"), F.coalesce("core", F.lit(0)).cast("int").alias("core_number"))
